@@ -10,14 +10,19 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from regmatch.operators.rows import first_groups
+from regmatch.plans import billing, exports, history, holdings, keyed, network, quality, schema_check, streets
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
 from regmatch.sources.outputs import RunWriter
+from regmatch.sources.staging import reload_staged, stage_as_text
 from regmatch.sources.workspace import job_dir
-from regmatch.spec import OWNERS, PROPERTIES, ROLL
+from regmatch.spec import OWNERS, PROPERTIES, ROLL, STREETS
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -72,3 +77,306 @@ def unbilled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbilled report rows per parcel, written and read back."""
     return _write_one(spark, "unbilled_counts", "conteo_filas_por_id",
                       rec.reconcile(*_raw(spark, data_dir)).counts)
+
+
+def _tables(spark: SparkSession, data_dir: str, *names: str):
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def _prepared(spark: SparkSession, data_dir: str):
+    props_raw, owners_raw, roll_raw = _raw(spark, data_dir)
+    return (prep.prepare_properties(props_raw), prep.prepare_owners(owners_raw), prep.prepare_roll(roll_raw))
+
+
+# Billing -------------------------------------------------------------------
+
+def unbilled_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property units that no roll entry bills."""
+    props, _, roll = _prepared(spark, data_dir)
+    return billing.unbilled_units(props, roll)
+
+
+def billing_coverage_by_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, keyed units and billed units per parcel."""
+    return billing.billing_coverage_by_parcel(*_tables(spark, data_dir, PROPERTIES, ROLL))
+
+
+def unbilled_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and unbilled units per municipality code."""
+    return billing.unbilled_by_municipality(*_tables(spark, data_dir, PROPERTIES, ROLL))
+
+
+def billed_unknown_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll entries billing a reference the register lacks."""
+    return billing.billed_unknown_units(*_tables(spark, data_dir, ROLL, PROPERTIES))
+
+
+def recoverable_roll_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll entries that match a unit once case and outer spaces are ignored."""
+    return billing.recoverable_roll_matches(*_tables(spark, data_dir, ROLL, PROPERTIES))
+
+
+def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References billed more than once."""
+    return billing.duplicate_billing(read_table(spark, data_dir, ROLL))
+
+
+def roll_reference_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll entries with a missing or malformed reference."""
+    return billing.roll_reference_format(read_table(spark, data_dir, ROLL))
+
+
+def roll_operation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per operation type."""
+    return billing.roll_operation_summary(read_table(spark, data_dir, ROLL))
+
+
+def top_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty payers with most entries."""
+    return billing.top_payers(*_tables(spark, data_dir, ROLL, PROPERTIES))
+
+
+def payer_not_holder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed entries whose payer holds no right over the unit."""
+    return billing.payer_not_holder(*_tables(spark, data_dir, ROLL, PROPERTIES, OWNERS))
+
+
+def roll_address_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed entries whose address differs from the register."""
+    return billing.roll_address_mismatch(*_tables(spark, data_dir, ROLL, PROPERTIES))
+
+
+# Holdings ------------------------------------------------------------------
+
+def owners_without_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rights over units the register lacks."""
+    return holdings.owners_without_property(*_tables(spark, data_dir, OWNERS, PROPERTIES))
+
+
+def properties_without_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units without recorded rights."""
+    return holdings.properties_without_owner(*_tables(spark, data_dir, PROPERTIES, OWNERS))
+
+
+def share_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units whose ownership shares do not add up."""
+    return holdings.share_total_check(read_table(spark, data_dir, OWNERS))
+
+
+def holder_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rights, units, parcels and unbilled units per holder."""
+    return holdings.holder_portfolio(*_tables(spark, data_dir, OWNERS, PROPERTIES, ROLL))
+
+
+def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty holders with most units."""
+    return holdings.top_holders(read_table(spark, data_dir, OWNERS))
+
+
+def parcel_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels by number of property rows."""
+    return holdings.parcel_size_distribution(read_table(spark, data_dir, PROPERTIES))
+
+
+def rights_per_unit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units by number of recorded rights."""
+    return holdings.rights_per_unit_distribution(*_tables(spark, data_dir, PROPERTIES, OWNERS))
+
+
+def nonresident_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rights held from another municipality, per property municipality."""
+    return holdings.nonresident_holders(*_tables(spark, data_dir, OWNERS, PROPERTIES))
+
+
+def holder_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax ids recorded under several names."""
+    return holdings.holder_name_variants(*_tables(spark, data_dir, OWNERS, ROLL))
+
+
+def approx_holders_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct holders per holder municipality."""
+    return holdings.approx_holders_by_municipality(read_table(spark, data_dir, OWNERS))
+
+
+def approx_parcel_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of parcel sizes."""
+    return holdings.approx_parcel_size_quantiles(read_table(spark, data_dir, PROPERTIES))
+
+
+def co_holder_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders grouped into ownership networks."""
+    return network.co_holder_groups(spark, read_table(spark, data_dir, OWNERS))
+
+
+# Quality -------------------------------------------------------------------
+
+def null_token_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner extract with missing-value tokens as NULL."""
+    return quality.null_token_cleanup(read_table(spark, data_dir, OWNERS))
+
+
+def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or incomplete unit keys, written and read back."""
+    props, owners = _tables(spark, data_dir, PROPERTIES, OWNERS)
+    return _write_one(spark, "key_audit", "key_audit", quality.key_audit({PROPERTIES: props, OWNERS: owners}))
+
+
+def parcel_id_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a missing or malformed parcel."""
+    props, owners = _tables(spark, data_dir, PROPERTIES, OWNERS)
+    return quality.parcel_id_validation({PROPERTIES: props, OWNERS: owners})
+
+
+def tax_id_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed tax ids of holders and payers."""
+    return quality.tax_id_validation(*_tables(spark, data_dir, OWNERS, ROLL))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, token and distinct counts per extract column."""
+    return quality.column_null_profile(dict(zip((PROPERTIES, OWNERS, ROLL), _raw(spark, data_dir))))
+
+
+def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery audit per extract file."""
+    return quality.file_load_audit(dict(zip((PROPERTIES, OWNERS, ROLL), _raw(spark, data_dir))))
+
+
+def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped columns present and textual, per extract."""
+    return schema_check.schema_report(spark, dict(zip((PROPERTIES, OWNERS, ROLL), _raw(spark, data_dir))))
+
+
+def unit_number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with an invalid unit number, written to quarantine and read back."""
+    props, owners = _tables(spark, data_dir, PROPERTIES, OWNERS)
+    bad, _ = quality.unit_number_quarantine({PROPERTIES: props, OWNERS: owners})
+    return _write_one(spark, "unit_number_quarantine", "quarantine", bad)
+
+
+def property_reference_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property references with missing parts spelled nan."""
+    return quality.property_reference_filled(read_table(spark, data_dir, PROPERTIES))
+
+
+def file_glob_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property rows of the batch files named ``lote_*_d0??.xlsx``."""
+    return quality.file_glob_selection(read_table(spark, data_dir, PROPERTIES), "*/bien_inmueble",
+                                       "lote_*_d0??.xlsx")
+
+
+# Keyed pairing -------------------------------------------------------------
+
+def keyed_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units with the rights over the same unit."""
+    props, owners, _ = _prepared(spark, data_dir)
+    return keyed.keyed_ownership(props, owners)
+
+
+def keyed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbilled units with their rights, written and read back."""
+    props, owners, roll = _prepared(spark, data_dir)
+    return _write_one(spark, "keyed_reconcile", "report", keyed.keyed_reconcile(props, owners, roll))
+
+
+def keyed_unbilled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel counts of the keyed unbilled report."""
+    props, owners, roll = _prepared(spark, data_dir)
+    return keyed.keyed_unbilled_counts(keyed.keyed_reconcile(props, owners, roll))
+
+
+def unified_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes both registers agree on."""
+    return keyed.unified_postcode(*_tables(spark, data_dir, PROPERTIES, OWNERS))
+
+
+def first_groups_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared property rows of the three smallest parcels."""
+    props = prep.prepare_properties(read_table(spark, data_dir, PROPERTIES))
+    return first_groups(props, "id_parcela", 3)
+
+
+# Streets -------------------------------------------------------------------
+
+def street_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best master street per spelling; writes the master and audit folders."""
+    props, streets_raw = _tables(spark, data_dir, PROPERTIES, STREETS)
+    run = RunWriter(spark, job_dir(spark, "street_name_normalization"))
+    run.write("master", streets.street_name_master(props))
+    run.write("audit", streets.street_match_audit(props, streets_raw))
+    out = run.write("normalization", streets.street_name_normalization(props, streets_raw))
+    run.commit()
+    return out
+
+
+def street_name_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master spelling per cleaned street name, written and read back."""
+    return _write_one(spark, "street_name_master", "master",
+                      streets.street_name_master(read_table(spark, data_dir, PROPERTIES)))
+
+
+def street_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-band candidates, written and read back."""
+    return _write_one(spark, "street_match_audit", "audit",
+                      streets.street_match_audit(*_tables(spark, data_dir, PROPERTIES, STREETS)))
+
+
+def streets_not_in_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register street codes the master lacks."""
+    return streets.streets_not_in_master(*_tables(spark, data_dir, PROPERTIES, STREETS))
+
+
+def unbilled_by_street(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and unbilled units per master street."""
+    return streets.unbilled_by_street(*_tables(spark, data_dir, PROPERTIES, ROLL, STREETS))
+
+
+def property_standard_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard address line per property row."""
+    return streets.property_standard_address(*_tables(spark, data_dir, PROPERTIES, STREETS))
+
+
+# History -------------------------------------------------------------------
+
+def property_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current register merged from the extract; quarantine and register written."""
+    raw = read_table(spark, data_dir, PROPERTIES)
+    run = RunWriter(spark, job_dir(spark, "property_register_upsert"))
+    _, quarantined = history.register_candidates(raw)
+    run.write("quarantine", quarantined)
+    out = run.write("register", history.property_register(raw))
+    run.commit()
+    return out
+
+
+def roll_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active roll entries, one per reference; the merged state is written."""
+    state = _write_one(spark, "roll_current_state", "state", history.roll_state(read_table(spark, data_dir, ROLL)))
+    return history.current_roll(state)
+
+
+def register_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units added or re-addressed since 2026-01-01 (UTC)."""
+    cutoff = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    return history.register_snapshot_diff(read_table(spark, data_dir, PROPERTIES), cutoff)
+
+
+# Exports -------------------------------------------------------------------
+
+def staged_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared properties staged as text and read back."""
+    path = job_dir(spark, "staged_reload") + "/bienes"
+    stage_as_text(prep.prepare_properties(read_table(spark, data_dir, PROPERTIES)), path)
+    return reload_staged(spark, path, ("src_row", "miembro"))
+
+
+def sorted_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report written sorted, read back with each row's position."""
+    report = rec.reconcile(*_raw(spark, data_dir)).report
+    return exports.sorted_report_export(spark, report, job_dir(spark, "sorted_report_export") + "/union")
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report written as delimited text and read back."""
+    report = rec.reconcile(*_raw(spark, data_dir)).report
+    return exports.report_csv_export(spark, report, job_dir(spark, "report_csv_export"))

@@ -64,3 +64,14 @@ def distinct_rows(table: str) -> str:
 
 def mapped(mapping: Sequence[tuple[str, str]]) -> str:
     return ", ".join(nt(s, t) for s, t in mapping)
+
+
+def cleaned(table: str, text_columns: Sequence[str], extra: Sequence[str] = ("loaded_at",)) -> str:
+    """A cleaned extract: distinct rows, tokens nulled in the given text columns."""
+    cols = ", ".join(["src_file", "src_row", *(nt(c) for c in text_columns), *extra])
+    return f"SELECT {cols} FROM ({distinct_rows(table)}) d"
+
+
+def property_ref(parcel="id_parcela", unit="id_numcargo", c1="id_ctrl_1", c2="id_ctrl_2") -> str:
+    """Full reference of a cleaned property row (NULL if a part is missing or invalid)."""
+    return f"{parcel} || ({zfill(int_text(unit))}) || {c1} || {c2}"

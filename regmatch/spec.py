@@ -106,3 +106,20 @@ UNIT_WIDTH = 4
 # or above the first, flag for review at or above the second.
 AUTO_THRESHOLD = 0.97
 REVIEW_THRESHOLD = 0.90
+
+# String columns of the raw extracts, in extract order (besides src_file).
+PROPERTY_TEXT = (
+    "id_parcela", "id_numcargo", "id_ctrl_1", "id_ctrl_2", "dom_codvia", "dom_siglavia",
+    "dom_nomvia", "dom_num_1", "dom_letra_1", "dom_escalera", "dom_planta", "dom_puerta",
+    "dom_codpostal", "dom_codmun", "dom_bloque",
+)
+OWNER_TEXT = (
+    "id_parcela", "id_numcargo", "id_ctrl_1", "id_ctrl_2", "der_codigo", "der_porcentaje",
+    "der_ordinal", "tit_nif", "tit_apenom", "dom_siglavia", "dom_codvia", "dom_nomvia",
+    "dom_escalera", "dom_planta", "dom_puerta", "dom_codpostal", "dom_bloque", "dom_codmun",
+)
+ROLL_TEXT = (
+    "Desc_OT", "Direccion_OT", "Ref_Catastral_Fin", "Direccion_SP_OT", "NIF_SP_OT", "Nombre_SP",
+    "CP_SP_OT", "Tipo_Oper_OT", "NOMBRE_CALL_OT", "NUMERO_OT", "ESCALERA_OT", "PLANTA_OT",
+    "PUERTA_OT",
+)
