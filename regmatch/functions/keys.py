@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regmatch.functions.numbers import strict_int_text, zero_pad
+from regmatch.functions.numbers import strict_int_text
 from regmatch.spec import UNIT_WIDTH
 
 
@@ -15,7 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def unit_reference(unit: Column | str, width: int = UNIT_WIDTH, on_invalid: str = "raise") -> Column:
     """A unit number as it appears inside a full reference: integer, zero-padded."""
-    return zero_pad(strict_int_text(unit, "unit number", on_invalid), width)
+    return strict_int_text(unit, "unit number", on_invalid, width)
 
 
 def composite_key(parcel, unit, control_1, control_2, width: int = UNIT_WIDTH,

@@ -24,21 +24,32 @@ def is_int_text(c: Column | str) -> Column:
     return _col(c).rlike(INT_PATTERN)
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    """``(valid, negative, digits)`` of integer text; digits without leading zeros."""
+    sign = F.regexp_extract(c, _PARTS, 1)
+    digits = F.regexp_extract(c, _PARTS, 2)
+    return is_int_text(c), (sign == "-") & (digits != "0"), digits
+
+
+def _pad(negative: Column, digits: Column, width: int) -> Column:
+    """Sign and zero-padded digits, at least ``width`` characters, never truncated."""
+    room = F.when(negative, F.lit(width - 1)).otherwise(F.lit(width))
+    padded = F.lpad(digits, F.greatest(F.length(digits), room), F.lit("0"))
+    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), padded)
+
+
 def int_text(c: Column | str) -> Column:
     """Canonical decimal text of an integer (``" 007"`` -> ``"7"``, ``"-0"`` -> ``"0"``).
 
     NULL when the input is NULL or not an integer.
     """
-    c = _col(c)
-    sign = F.regexp_extract(c, _PARTS, 1)
-    digits = F.regexp_extract(c, _PARTS, 2)
-    signed = F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    return F.when(is_int_text(c), signed)
+    valid, negative, digits = _parts(_col(c))
+    return F.when(valid, F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits))
 
 
 def int_value(c: Column | str) -> Column:
     """The integer as a bigint; NULL when NULL, not an integer or out of range."""
-    return F.when(is_int_text(_col(c)), int_text(c).try_cast("long"))
+    return int_text(c).try_cast("long")
 
 
 def zero_pad(c: Column | str, width: int) -> Column:
@@ -50,13 +61,19 @@ def zero_pad(c: Column | str, width: int) -> Column:
     c = _col(c)
     negative = c.startswith("-")
     body = F.when(negative, F.substring(c, 2, 1 << 30)).otherwise(c)
-    room = F.when(negative, F.lit(width - 1)).otherwise(F.lit(width))
-    padded = F.when(F.length(body) >= room, body).otherwise(F.lpad(body, room, "0"))
-    return F.when(negative, F.concat(F.lit("-"), padded)).otherwise(padded)
+    return _pad(negative, body, width)
+
+
+def padded_int_text(c: Column | str, width: int) -> Column:
+    """Canonical integer text zero-padded to ``width``; NULL if not an integer."""
+    valid, negative, digits = _parts(_col(c))
+    return F.when(valid, _pad(negative, digits, width))
 
 
-def strict_int_text(c: Column | str, what: str = "value", on_invalid: str = "raise") -> Column:
-    """Canonical integer text, raising on a NULL or non-integer value.
+def strict_int_text(c: Column | str, what: str = "value", on_invalid: str = "raise",
+                    width: int | None = None) -> Column:
+    """Canonical integer text (zero-padded to ``width`` if given), raising on a
+    NULL or non-integer value.
 
     ``on_invalid="null"`` returns NULL for such values instead of failing.
     The error is raised when an action evaluates the column.
@@ -64,8 +81,8 @@ def strict_int_text(c: Column | str, what: str = "value", on_invalid: str = "rai
     if on_invalid not in ("raise", "null"):
         raise ValueError("on_invalid must be 'raise' or 'null'")
     c = _col(c)
-    valid = F.coalesce(is_int_text(c), F.lit(False))
+    value = int_text(c) if width is None else padded_int_text(c, width)
     if on_invalid == "null":
-        return F.when(valid, int_text(c))
+        return value
     message = F.concat(F.lit(f"invalid integer in {what}: "), F.coalesce(c, F.lit("NULL")))
-    return F.when(valid, int_text(c)).otherwise(F.raise_error(message))
+    return F.coalesce(value, F.raise_error(message))
