@@ -22,6 +22,7 @@ from regmatch.sources.extracts import read_table
 from regmatch.sources.outputs import RunWriter
 from regmatch.sources.staging import reload_staged, stage_as_text
 from regmatch.sources.workspace import job_dir
+from regmatch.streaming import daily, ingest, matching
 from regmatch.spec import OWNERS, PROPERTIES, ROLL, STREETS
 
 
@@ -380,3 +381,27 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report written as delimited text and read back."""
     report = rec.reconcile(*_raw(spark, data_dir)).report
     return exports.report_csv_export(spark, report, job_dir(spark, "report_csv_export"))
+
+
+# Streams -------------------------------------------------------------------
+
+def extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property extract files landed from a stream, each row once."""
+    work = job_dir(spark, "extract_stream_ingest")
+    ingest.run_ingest(spark, data_dir, f"{PROPERTIES}.parquet", work)
+    return ingest.read_landing(spark, work)
+
+
+def roll_stream_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee entries from a stream matched against the prepared register."""
+    work = job_dir(spark, "roll_stream_matching")
+    props = prep.prepare_properties(read_table(spark, data_dir, PROPERTIES))
+    stream = ingest.file_stream(spark, data_dir, f"{ROLL}.parquet", matching.ROLL_SCHEMA)
+    return matching.run_matching(spark, stream, props, work)
+
+
+def roll_entries_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of fee entries from a stream, late files included."""
+    work = job_dir(spark, "roll_entries_by_load_day")
+    stream = ingest.file_stream(spark, data_dir, f"{ROLL}.parquet", matching.ROLL_SCHEMA)
+    return daily.run_daily(spark, stream, work)
