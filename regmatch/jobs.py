@@ -15,15 +15,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from regmatch.operators.rows import first_groups
-from regmatch.plans import billing, exports, history, holdings, keyed, network, quality, schema_check, streets
+from regmatch.plans import billing, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
 from regmatch.sources.outputs import RunWriter
 from regmatch.sources.staging import reload_staged, stage_as_text
+from regmatch.sources.workbook import read_workbooks, write_workbooks
 from regmatch.sources.workspace import job_dir
 from regmatch.streaming import daily, ingest, matching
-from regmatch.spec import OWNERS, PROPERTIES, ROLL, STREETS
+from regmatch.spec import OWNERS, PROPERTIES, PROPERTY_MAP, ROLL, STREETS
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -405,3 +406,30 @@ def roll_entries_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     work = job_dir(spark, "roll_entries_by_load_day")
     stream = ingest.file_stream(spark, data_dir, f"{ROLL}.parquet", matching.ROLL_SCHEMA)
     return daily.run_daily(spark, stream, work)
+
+
+# Workbooks and builders ----------------------------------------------------
+
+def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation report written as workbooks and read back as text."""
+    report = rec.reconcile(*_raw(spark, data_dir)).report
+    folder = job_dir(spark, "workbook_export") + "/union"
+    write_workbooks(report, folder)
+    return read_workbooks(spark, folder, report.columns, clean=False)
+
+
+# The example spec's builder: street names normalised per municipality.
+STREET_BUILDER = {
+    "using": "normalize_names",
+    "apply": "frame",
+    "params": {"cols": ["nombre_bien"], "key_cols": ["num_municipio_bien"], "prob_auto": 0.97,
+               "prob_review": 0.90},
+}
+
+
+def frame_builder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared properties (with their municipality) after the spec's street-name builder."""
+    mapping = (*PROPERTY_MAP, ("dom_codmun", "num_municipio_bien"))
+    props = prep.prepare_table(read_table(spark, data_dir, PROPERTIES), mapping, "id_parcela",
+                               what="property extract")
+    return builders.apply_builder(props, STREET_BUILDER, master=read_table(spark, data_dir, STREETS))
