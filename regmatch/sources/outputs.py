@@ -44,9 +44,9 @@ class RunWriter:
 
     def commit(self) -> str:
         """Publish the run: write its marker.  Returns the run folder."""
-        marker = self.spark.createDataFrame(
-            [(self.run_id, ",".join(self.names))], "run_id string, outputs string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{MARKER}")
+        marker = self.spark.range(1).select(F.lit(self.run_id).alias("run_id"),
+                                            F.lit(",".join(self.names)).alias("outputs"))
+        marker.write.mode("errorifexists").json(f"{self.path}/{MARKER}")
         return self.path
 
 
