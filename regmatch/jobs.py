@@ -11,6 +11,7 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from regmatch.sources.extracts import read_table
 from regmatch.sources.outputs import RunWriter
 from regmatch.sources.staging import reload_staged, stage_as_text
 from regmatch.sources.workbook import read_workbooks, write_workbooks
-from regmatch.sources.workspace import job_dir
+from regmatch.sources.workspace import job_dir, shared_dir
 from regmatch.streaming import daily, ingest, matching
 from regmatch.spec import OWNERS, PROPERTIES, PROPERTY_MAP, ROLL, STREETS
 
@@ -75,6 +76,23 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.run_reconcile(spark, *_raw(spark, data_dir), job_dir(spark, "reconcile")).report
 
 
+def reconcile_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation run again into this data folder's fixed output folder.
+
+    Returns the report of the newest complete run; a run stopped part-way
+    never shows, and a rerun replaces all six outputs together.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = f"{shared_dir(spark)}/regmatch/reconcile_rerun/{digest}"
+    return rec.rerun_reconcile(spark, *_raw(spark, data_dir), root)
+
+
+def positional_misattribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel, positional pairs that show another unit's owner."""
+    props, owners, _ = _prepared(spark, data_dir)
+    return rec.positional_misattribution(props, owners)
+
+
 def unbilled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbilled report rows per parcel, written and read back."""
     return _write_one(spark, "unbilled_counts", "conteo_filas_por_id",

@@ -96,3 +96,26 @@ def test_bad_unit_stops_before_writing(spark, tmp_path):
     with pytest.raises(InvalidUnitError):
         reconcile.run_reconcile(spark, props, golden.owners(spark), golden.roll(spark), root)
     assert latest_run(spark, root) is None
+
+
+def test_positional_misattribution(spark):
+    out = reconcile.positional_misattribution(prepare_properties(golden.properties(spark)),
+                                              prepare_owners(golden.owners(spark)))
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("P1", 2, 1, 0, 1), ("P2", 0, 0, 1, 0), ("P3", 1, 0, 0, 0), ("P4", 0, 0, 1, 0),
+                   ("P5", 0, 0, 0, 1)]
+
+
+def test_misattribution_reads_owner_units_as_integers(spark):
+    # Made-up unit spellings: outer spaces and leading zeros name the same unit; "2.0" and "S/N" do not.
+    props = golden._rows(spark, golden.PROPERTY_TEXT, [
+        (i, {"id_parcela": "Q", "id_numcargo": "2"}) for i in range(1, 6)])
+    owners = golden._rows(spark, golden.OWNER_TEXT, [
+        (1, {"id_parcela": "Q", "id_numcargo": " 2 "}),
+        (2, {"id_parcela": "Q", "id_numcargo": "0002"}),
+        (3, {"id_parcela": "Q", "id_numcargo": "2.0"}),
+        (4, {"id_parcela": "Q", "id_numcargo": "S/N"}),
+        (5, {"id_parcela": "Q", "id_numcargo": "NULL"}),
+    ])
+    out = reconcile.positional_misattribution(prepare_properties(props), prepare_owners(owners))
+    assert [tuple(r) for r in out.collect()] == [("Q", 5, 3, 0, 0)]

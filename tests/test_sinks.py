@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from regmatch import jobs
-from regmatch.plans import exports, holdings, network
+from regmatch.plans import exports, holdings, network, reconcile
 from regmatch.plans.prepare import prepare_properties
 from regmatch.sources.delimited import read_delimited, write_delimited
-from regmatch.sources.outputs import RunWriter, latest_run
+from regmatch.sources.outputs import RunWriter, latest_run, read_output
 from regmatch.sources.staging import reload_staged, stage_as_text
 from regmatch.sources.workbook import read_workbooks, write_workbooks
 
@@ -119,3 +119,15 @@ def test_co_holder_groups_match_union_find(spark, sf0001):
         groups[find(h)].append(h)
     want = {h: (min(ms), len(ms)) for ms in groups.values() for h in ms}
     assert got == want
+
+
+def test_rerun_after_a_stopped_run_shows_one_complete_report(spark, sf0001, tmp_path):
+    root = str(tmp_path / "rerun")
+    raw = [spark.read.parquet(f"{sf0001}/{t}.parquet")
+           for t in ("bien_inmueble", "titular_bien_inmueble", "padron_lixo")]
+    first = rows_of(reconcile.rerun_reconcile(spark, *raw, root))
+    stopped = RunWriter(spark, root)
+    stopped.write("union", spark.range(3))  # a run stopped before it committed
+    assert rows_of(read_output(spark, root, "union")) == first
+    again = rows_of(reconcile.rerun_reconcile(spark, *raw, root))
+    assert again == first == rows_of(reconcile.reconcile(*raw).report)
