@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from regmatch.operators.rows import first_groups
-from regmatch.plans import billing, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
+from regmatch.plans import addresses, billing, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
@@ -156,6 +156,11 @@ def top_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.top_payers(*_tables(spark, data_dir, ROLL, PROPERTIES))
 
 
+def address_based_roll_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with a missing or unknown reference, matched to units by address."""
+    return addresses.address_based_roll_match(*_tables(spark, data_dir, ROLL, PROPERTIES))
+
+
 def payer_not_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed entries whose payer holds no right over the unit."""
     return billing.payer_not_holder(*_tables(spark, data_dir, ROLL, PROPERTIES, OWNERS))
