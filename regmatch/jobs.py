@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from regmatch.operators.rows import first_groups
-from regmatch.plans import addresses, billing, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
+from regmatch.plans import addresses, billing, street_model, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
@@ -346,6 +346,15 @@ def street_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       streets.street_match_audit(*_tables(spark, data_dir, PROPERTIES, STREETS)))
 
 
+def street_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best master street per register spelling by a trained match probability.
+
+    The candidate table and the fitted model are kept in the job's folder.
+    """
+    props, streets_raw = _tables(spark, data_dir, PROPERTIES, STREETS)
+    return street_model.fit_and_match(spark, props, streets_raw, job_dir(spark, "street_match_model")).matches
+
+
 def streets_not_in_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register street codes the master lacks."""
     return streets.streets_not_in_master(*_tables(spark, data_dir, PROPERTIES, STREETS))
