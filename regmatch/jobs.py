@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from regmatch.operators.rows import first_groups
-from regmatch.plans import addresses, billing, street_model, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
+from regmatch.plans import addresses, billing, identity, street_model, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
@@ -233,6 +233,11 @@ def co_holder_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.co_holder_groups(spark, read_table(spark, data_dir, OWNERS))
 
 
+def holder_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holder and payer records linked into persons and companies."""
+    return identity.holder_identity_resolution(spark, *_tables(spark, data_dir, OWNERS, ROLL))
+
+
 # Quality -------------------------------------------------------------------
 
 def null_token_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
