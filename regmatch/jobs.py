@@ -333,6 +333,7 @@ def street_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     props, streets_raw = _tables(spark, data_dir, PROPERTIES, STREETS)
     run = RunWriter(spark, job_dir(spark, "street_name_normalization"))
     run.write("master", streets.street_name_master(props))
+    # Scoring candidates again for the second output costs less than writing them all out once.
     run.write("audit", streets.street_match_audit(props, streets_raw))
     out = run.write("normalization", streets.street_name_normalization(props, streets_raw))
     run.commit()

@@ -24,16 +24,25 @@ def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame
 
     ``nodes`` has column ``node`` (distinct); ``links`` has ``node`` and
     ``link`` (distinct pairs).  A node without links is its own component.
+
+    A link held by one node connects nothing, so such links are dropped
+    first (most units have a single holder, most tax ids a single record);
+    only nodes left with a shared link take part in the rounds, and every
+    other node is its own component.
     """
-    links.select(node, link).write.parquet(f"{work}/links")
+    degree = links.groupBy(link).agg(F.count(F.lit(1)).alias("__degree"))
+    shared = links.join(degree.where(F.col("__degree") > 1).select(link), link, "left_semi")
+    shared.select(node, link).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
-    nodes.select(node, F.col(node).alias("label")).write.parquet(f"{work}/round-0")
+    active = links.select(node).distinct()
+    active.select(node, F.col(node).alias("label")).write.parquet(f"{work}/round-0")
     labels = spark.read.parquet(f"{work}/round-0")
     for i in range(1, max_rounds + 1):
         _round(links, labels, node, link).write.parquet(f"{work}/round-{i}")
         labels = spark.read.parquet(f"{work}/round-{i}")
         if labels.where(F.col("label") != F.col("before")).limit(1).count() == 0:
-            return labels.select(node, "label")
+            alone = nodes.select(node).join(active, node, "left_anti")
+            return labels.select(node, "label").unionByName(alone.select(node, F.col(node).alias("label")))
         labels = labels.drop("before")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
