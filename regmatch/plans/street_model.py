@@ -31,6 +31,7 @@ from regmatch.functions.numbers import int_value
 from regmatch.functions.similarity import name_similarity
 from regmatch.functions.text import clean_name
 from regmatch.operators.broadcast import bounded_broadcast
+from regmatch.operators.partitioning import spread_for_fanout
 from regmatch.plans.extracts import cleaned
 from regmatch.spec import AUTO_THRESHOLD, REVIEW_THRESHOLD
 
@@ -78,7 +79,7 @@ def register_spellings(props_raw: DataFrame, callejero: DataFrame) -> DataFrame:
 
 def candidate_features(spellings: DataFrame, master: DataFrame) -> DataFrame:
     """Every master street of the spelling's municipality, with the similarity features."""
-    s = _sides(spellings, "dom_nomvia", "s")
+    s = _sides(spread_for_fanout(spellings, *SPELLING), "dom_nomvia", "s")
     c = s.join(master.withColumnRenamed("cod_mun", "__mun"), F.col("cod_mun") == F.col("__mun"), "inner")
     s_tokens, m_tokens = F.split(F.col("s_key"), " "), F.split(F.col("m_key"), " ")
     s_len, m_len = F.length("s_clean"), F.length("m_clean")
