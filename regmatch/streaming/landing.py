@@ -4,8 +4,9 @@ A micro-batch may be replayed after a failure, and the same extract file
 may be delivered again much later.  ``append_new`` therefore writes only
 rows whose key is not yet in the table: the batch is de-duplicated, then
 anti-joined against the table's keys.  The table is partitioned by a hash
-bucket of the key, and only the buckets the batch touches are read, so the
-check costs a fraction of the table rather than all of it.  A replayed
+bucket of the key's leading column (for extracts, the file a row came
+from), so a batch of newly delivered files touches only their own buckets
+and the check reads a fraction of the table rather than all of it.  A replayed
 batch adds nothing twice, and a batch stopped part-way is completed by its
 replay.
 """
@@ -39,10 +40,12 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[
 
     ``partition_by`` names extra partition columns; each must be a function
     of the key (copies of a row agree on it), so the duplicate check can
-    read only the partitions the batch touches.
+    read only the partitions the batch touches.  Each touched partition is
+    written by several tasks (a salt from the full key), so a large batch
+    is not funnelled through one task per bucket.
     """
     parts = [*partition_by, BUCKET]
-    rows = batch.dropDuplicates(list(keys)).withColumn(BUCKET, bucket_of(keys, buckets))
+    rows = batch.dropDuplicates(list(keys)).withColumn(BUCKET, bucket_of(keys[:1], buckets))
     existing = read_if_exists(spark, path)
     if existing is not None:
         touched = rows.select(*parts).distinct().collect()
@@ -52,8 +55,9 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[
         for i, c in enumerate(parts):
             seen = seen.where(F.col(c).isin(sorted({t[i] for t in touched})))
         rows = rows.join(seen.select(*parts, *keys), [*parts, *keys], "left_anti")
-    # One writer task per partition value: a file per touched partition.
-    rows.repartition(*parts).write.mode("append").partitionBy(*parts).parquet(path)
+    writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    salt = F.pmod(F.xxhash64(*keys), F.lit(writers))
+    rows.repartition(*[F.col(c) for c in parts], salt).write.mode("append").partitionBy(*parts).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
