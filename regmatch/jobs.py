@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from regmatch.operators.rows import first_groups
-from regmatch.plans import addresses, billing, identity, street_model, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
+from regmatch.plans import addresses, billing, recovery, identity, street_model, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
@@ -161,6 +161,16 @@ def address_based_roll_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.address_based_roll_match(*_tables(spark, data_dir, ROLL, PROPERTIES))
 
 
+def unbilled_after_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units unbilled by exact reference, marked when a repaired roll entry bills them."""
+    return recovery.unbilled_after_recovery(*_tables(spark, data_dir, PROPERTIES, ROLL))
+
+
+def billing_recovery_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per municipality: the billing gap and how much repaired roll entries close it."""
+    return recovery.billing_recovery_by_municipality(*_tables(spark, data_dir, PROPERTIES, ROLL))
+
+
 def payer_not_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed entries whose payer holds no right over the unit."""
     return billing.payer_not_holder(*_tables(spark, data_dir, ROLL, PROPERTIES, OWNERS))
