@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "__salt"
-_SIDE = "__side"
 
 
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
@@ -76,15 +75,19 @@ def positional_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     rvals = rsalted.select(_SALT, *rvalue_cols)
     pairs = lsalted.join(rvals, _SALT, "inner").select(*out_cols)
 
-    # One-sided NULL-key rows: only when the other side has none at all.
-    any_right = rnull.select(F.lit(1).alias(_SIDE)).limit(1)
-    any_left = lnull.select(F.lit(1).alias(_SIDE)).limit(1)
-    lonly = (lnull.withColumn(_SIDE, F.lit(1)).join(F.broadcast(any_right), _SIDE, "left_anti")
-             .drop(_SIDE).select(*[F.col(c) for c in left.columns],
-                                 *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rvalue_cols]))
-    ronly = (rnull.withColumn(_SIDE, F.lit(1)).join(F.broadcast(any_left), _SIDE, "left_anti")
-             .drop(_SIDE).select(*[F.col(c) if c in keys else F.lit(None).cast(left.schema[c].dataType).alias(c)
-                                   for c in left.columns], *rvalue_cols))
+    # One-sided NULL-key rows: only when the other side has none at all.  A
+    # side with NULL-key rows covers every salt, so a row is one-sided exactly
+    # when its salt finds no salt of the other side (equi-joins on at most
+    # ``null_salt`` distinct salts).
+    right_salts = rsalted.select(_SALT).distinct()
+    left_salts = lnull.select(salts.alias(_SALT)).distinct()
+    lonly = lsalted.join(right_salts, _SALT, "left_anti").select(
+        *[F.col(c) for c in left.columns],
+        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rvalue_cols])
+    rown = rnull.withColumn(_SALT, F.pmod(F.xxhash64(*right.columns), F.lit(null_salt)))
+    ronly = rown.join(left_salts, _SALT, "left_anti").select(
+        *[F.col(c) if c in keys else F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns],
+        *rvalue_cols)
     return keyed.select(*out_cols).unionByName(pairs).unionByName(lonly).unionByName(ronly)
 
 
