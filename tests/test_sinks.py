@@ -131,3 +131,24 @@ def test_rerun_after_a_stopped_run_shows_one_complete_report(spark, sf0001, tmp_
     assert rows_of(read_output(spark, root, "union")) == first
     again = rows_of(reconcile.rerun_reconcile(spark, *raw, root))
     assert again == first == rows_of(reconcile.reconcile(*raw).report)
+
+
+def test_workbook_writes_are_published_only_on_commit(spark, tmp_path):
+    import os
+
+    from pyspark.sql import types as T
+
+    from regmatch.sources.workbook import _WorkbookWriter
+
+    folder = str(tmp_path / "books")
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    stopped = _WorkbookWriter({"path": folder}, schema)
+    message = stopped.write(iter([("x", "1"), ("y", "2")]))
+    assert not [f for f in os.listdir(folder) if f.endswith(".xlsx")]
+    stopped.abort([message])
+    assert os.listdir(folder) == []
+    done = _WorkbookWriter({"path": folder}, schema)
+    done.commit([done.write(iter([("x", "1"), (None, "2")]))])
+    assert [f.endswith(".xlsx") for f in os.listdir(folder)] == [True]
+    back = read_workbooks(spark, folder, ["a", "b"], clean=False).collect()
+    assert sorted((r.a or "", r.b) for r in back) == [("", "2"), ("x", "1")]
