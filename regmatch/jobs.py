@@ -342,12 +342,12 @@ def street_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best master street per spelling; writes the master and audit folders."""
     props, streets_raw = _tables(spark, data_dir, PROPERTIES, STREETS)
     run = RunWriter(spark, job_dir(spark, "street_name_normalization"))
-    run.write("master", streets.street_name_master(props))
     # Scoring candidates again for the second output costs less than writing them all out once.
-    run.write("audit", streets.street_match_audit(props, streets_raw))
-    out = run.write("normalization", streets.street_name_normalization(props, streets_raw))
+    out = run.write_all({"master": streets.street_name_master(props),
+                         "audit": streets.street_match_audit(props, streets_raw),
+                         "normalization": streets.street_name_normalization(props, streets_raw)})
     run.commit()
-    return out
+    return out["normalization"]
 
 
 def street_name_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,10 +393,9 @@ def property_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, PROPERTIES)
     run = RunWriter(spark, job_dir(spark, "property_register_upsert"))
     _, quarantined = history.register_candidates(raw)
-    run.write("quarantine", quarantined)
-    out = run.write("register", history.property_register(raw))
+    out = run.write_all({"quarantine": quarantined, "register": history.property_register(raw)})
     run.commit()
-    return out
+    return out["register"]
 
 
 def roll_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,19 @@ class RunWriter:
         self.names.append(name)
         return self.spark.read.parquet(self.output_path(name))
 
+    def write_all(self, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent outputs as concurrent Spark jobs; return them read back.
+
+        Jobs submitted from several driver threads share the cluster, so
+        small outputs do not leave executors idle while each waits for the
+        last task of the one before.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in outputs.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self) -> str:
         """Publish the run: write its marker.  Returns the run folder."""
         marker = self.spark.range(1).select(F.lit(self.run_id).alias("run_id"),
