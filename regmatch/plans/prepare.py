@@ -115,3 +115,8 @@ PREPARED_PROPERTIES_SQL = _prepared_sql("bien_inmueble", PROPERTY_MAP, "id_parce
 PREPARED_OWNERS_SQL = _prepared_sql("titular_bien_inmueble", OWNER_MAP, "id_parcela", False)
 # Prepared fee roll, in SQL.
 PREPARED_ROLL_SQL = _prepared_sql("padron_lixo", ROLL_MAP, "id_fullref", False)
+
+# Every prepared property row of the three smallest parcels, in SQL.
+FIRST_GROUPS_PREVIEW_SQL = f"""WITH pp AS ({PREPARED_PROPERTIES_SQL})
+SELECT * FROM pp WHERE id_parcela IN (
+  SELECT DISTINCT id_parcela FROM pp WHERE id_parcela IS NOT NULL ORDER BY id_parcela LIMIT 3)"""

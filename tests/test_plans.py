@@ -5,7 +5,6 @@ writes and of the table it returns is checked.
 """
 
 import inspect
-import re
 
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
@@ -18,14 +17,29 @@ JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
 
 # Jobs whose work is decoding or encoding workbooks inside tasks (Arrow batches of whole files).
 WORKBOOK_JOBS = {"workbook_export"}
-# Top-k reports: their only global window ranks the few rows left after the limit.
-TOP_K_JOBS = {"top_holders", "top_payers"}
+# Jobs whose only window without a partition runs over a bounded table: the rows
+# left after a top-k limit, or one row per extract file.
+BOUNDED_WINDOW_JOBS = {"top_holders", "top_payers", "sorted_report_export", "file_load_audit"}
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _global_windows(plan: str) -> int:
+    """Windows whose input is gathered into one partition (a window without a partition key)."""
+    lines = plan.splitlines()
+    found = 0
+    for i, line in enumerate(lines):
+        if "Window [" not in line:
+            continue
+        for below in lines[i + 1:i + 4]:
+            if "Exchange" in below:
+                found += "SinglePartition" in below
+                break
+    return found
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     plans = []
@@ -49,5 +63,5 @@ def test_job_plan(spark, sf0001, written_plans, name):
         assert "BatchEvalPython" not in plan
         if name not in WORKBOOK_JOBS:
             assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
-        if name not in TOP_K_JOBS:
-            assert not re.search(r"\bWindow \[.*\], \[\], \[", plan), "window without a partition"
+        if name not in BOUNDED_WINDOW_JOBS:
+            assert _global_windows(plan) == 0, "window without a partition"
