@@ -17,7 +17,7 @@ from regmatch.functions.keys import composite_key_filled
 from regmatch.functions.numbers import is_int_text
 from regmatch.functions.taxid import tax_id_is_valid
 from regmatch.functions.text import null_tokens, trim_upper
-from regmatch.operators.columns import clean_tokens, string_columns
+from regmatch.operators.columns import string_columns
 from regmatch.operators.rows import distinct_rows
 from regmatch.plans import sqltext as q
 from regmatch.plans.extracts import cleaned
