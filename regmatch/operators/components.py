@@ -29,36 +29,47 @@ def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame
     first (most units have a single holder, most tax ids a single record);
     only nodes left with a shared link take part in the rounds, and every
     other node is its own component.
+
+    Labels spread from the best-connected node of each component (most
+    shared links, then smallest node), not from the smallest node: a hub
+    reaches the whole component in few hops, where the smallest node may
+    sit at the end of a long chain.  The smallest node of each component
+    is found afterwards by one aggregation per component.
     """
     degree = links.groupBy(link).agg(F.count(F.lit(1)).alias("__degree"))
     shared = links.join(degree.where(F.col("__degree") > 1).select(link), link, "left_semi")
     shared.select(node, link).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
-    active = links.select(node).distinct()
-    active.select(node, F.col(node).alias("label")).write.parquet(f"{work}/round-0")
+    active = links.groupBy(node).agg(F.count(F.lit(1)).alias("__links"))
+    start = F.struct((-F.col("__links")).alias("p"), F.col(node).alias("n"))
+    active.select(node, start.alias("label")).write.parquet(f"{work}/round-0")
     labels = spark.read.parquet(f"{work}/round-0")
     for i in range(1, max_rounds + 1):
         _round(links, labels, node, link).write.parquet(f"{work}/round-{i}")
         labels = spark.read.parquet(f"{work}/round-{i}")
         if labels.where(F.col("label") != F.col("before")).limit(1).count() == 0:
-            alone = nodes.select(node).join(active, node, "left_anti")
-            return labels.select(node, "label").unionByName(alone.select(node, F.col(node).alias("label")))
+            break
         labels = labels.drop("before")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    smallest = labels.groupBy("label").agg(F.min(node).alias("__smallest"))
+    found = labels.join(smallest, "label").select(node, F.col("__smallest").alias("label"))
+    alone = nodes.select(node).join(active.select(node), node, "left_anti")
+    return found.unionByName(alone.select(node, F.col(node).alias("label")))
 
 
 def _round(links: DataFrame, labels: DataFrame, node: str, link: str) -> DataFrame:
-    """One round: spread the smallest label over each link, then jump to the label's label.
+    """One round: spread the best label over each link, then jump to the label's label.
 
-    Labels only shrink and always name a node of the same component; the
-    jump halves the remaining distance to the component's smallest node.
+    Labels only improve and always name a node of the same component; the
+    jump halves the remaining distance to the component's best node.
     """
     link_label = links.join(labels, node).groupBy(link).agg(F.min("label").alias("__ll"))
     proposed = links.join(link_label, link).groupBy(node).agg(F.min("__ll").alias("__pl"))
     step = labels.join(proposed, node, "left").select(
         node, F.col("label").alias("before"),
         F.least(F.col("label"), F.coalesce(F.col("__pl"), F.col("label"))).alias("label"))
-    hop = step.select(F.col(node).alias("label"), F.col("label").alias("__hop"))
-    jumped = step.join(hop, "label", "left")
+    hop = step.select(F.col(node).alias("__of"), F.col("label").alias("__hop"))
+    jumped = step.join(hop, F.col("label.n") == F.col("__of"), "left")
     return jumped.select(node, "before",
                          F.least(F.col("label"), F.coalesce(F.col("__hop"), F.col("label"))).alias("label"))
