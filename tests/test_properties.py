@@ -52,3 +52,35 @@ def test_semi_and_anti_split_every_row(spark, lrows, rrows):
     anti = Counter(tuple(r) for r in anti_join(left, right, "g").collect())
     assert semi == Counter(r for r in ldata if r[0] in keys)
     assert anti == Counter(r for r in ldata if r[0] not in keys)
+
+
+_memberships = st.lists(st.tuples(st.integers(0, 15), st.integers(0, 8)), max_size=30)
+
+
+@_SETTINGS
+@given(_memberships, st.integers(0, 4))
+def test_connected_components_match_union_find(spark, tmp_path_factory, memberships, extra_nodes):
+    from regmatch.operators.components import connected_components
+
+    pairs = sorted({(f"n{n:02d}", f"l{k}") for n, k in memberships})
+    names = sorted({n for n, _ in pairs} | {f"z{i}" for i in range(extra_nodes)})
+    parent = {n: n for n in names}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    by_link = {}
+    for n, k in pairs:
+        by_link.setdefault(k, []).append(n)
+    for members in by_link.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    want = {n: min(x for x in names if find(x) == find(n)) for n in names}
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    links = spark.createDataFrame(pairs, "node string, link string")
+    work = str(tmp_path_factory.mktemp("components"))
+    got = {r.node: r.label for r in connected_components(spark, nodes, links, work).collect()}
+    assert got == want
