@@ -152,3 +152,16 @@ def test_workbook_writes_are_published_only_on_commit(spark, tmp_path):
     assert [f.endswith(".xlsx") for f in os.listdir(folder)] == [True]
     back = read_workbooks(spark, folder, ["a", "b"], clean=False).collect()
     assert sorted((r.a or "", r.b) for r in back) == [("", "2"), ("x", "1")]
+
+
+def test_rerun_after_new_files_reports_all_rows(spark, sf0001, tmp_path):
+    root = str(tmp_path / "rerun-growing")
+    full = [spark.read.parquet(f"{sf0001}/{t}.parquet")
+            for t in ("bien_inmueble", "titular_bien_inmueble", "padron_lixo")]
+    # The first run sees only part of the delivered files; the rest arrive before the second.
+    arrived = F.pmod(F.xxhash64("src_file"), F.lit(2)) == 0
+    early = [df.where(arrived) if i == 0 else df for i, df in enumerate(full)]
+    first = rows_of(reconcile.rerun_reconcile(spark, *early, root))
+    second = rows_of(reconcile.rerun_reconcile(spark, *full, root))
+    assert second == rows_of(reconcile.reconcile(*full).report)
+    assert first != second
