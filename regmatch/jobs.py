@@ -288,10 +288,18 @@ def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with an invalid unit number, written to quarantine and read back."""
+    """Rows with an invalid unit number set aside; the valid rows are prepared.
+
+    One committed run holds the quarantine and the prepared property and
+    owner tables built from the valid rows; the quarantine is returned.
+    """
     props, owners = _tables(spark, data_dir, PROPERTIES, OWNERS)
-    bad, _ = quality.unit_number_quarantine({PROPERTIES: props, OWNERS: owners})
-    return _write_one(spark, "unit_number_quarantine", "quarantine", bad)
+    bad, good = quality.unit_number_quarantine({PROPERTIES: props, OWNERS: owners})
+    run = RunWriter(spark, job_dir(spark, "unit_number_quarantine"))
+    out = run.write_all({"quarantine": bad, "bienes": prep.prepare_properties(good[PROPERTIES]),
+                         "titulares": prep.prepare_owners(good[OWNERS])})
+    run.commit()
+    return out["quarantine"]
 
 
 def property_reference_filled(spark: SparkSession, data_dir: str) -> DataFrame:
