@@ -104,3 +104,13 @@ def test_select_rename_is_case_sensitive(spark):
     df = spark.createDataFrame([("x",)], "id_parcela string")
     with pytest.raises(MissingColumnsError, match="ID_PARCELA"):
         select_rename(df, [("ID_PARCELA", "p")])
+
+
+def test_spread_for_fanout_keeps_rows_and_uses_every_partition(spark):
+    from regmatch.operators.partitioning import spread_for_fanout
+
+    df = spark.createDataFrame([(f"s{i}",) for i in range(40)], "s string").coalesce(1)
+    spread = spread_for_fanout(df, "s")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread.rdd.getNumPartitions() == n
+    assert sorted(r.s for r in spread.collect()) == sorted(r.s for r in df.collect())
