@@ -1,75 +1,59 @@
 """Connected components of a bipartite node-link graph.
 
 Nodes are linked when they share a link value (a unit, a tax id, a name).
-Components are found by minimum-label propagation over the node-link
-membership table itself, never over node pairs, so a link shared by a
-huge number of nodes costs one aggregation row per node, not a square.
-Every round is two joins and two aggregations on membership-sized tables;
-labels only shrink, so the loop ends when a round changes no label.  Each
-round's labels are written to ``work`` and read back, which computes the
-round once, cuts the lineage and lets a lost executor recompute one round
-rather than all of them.  Pointer jumping keeps the number of rounds near
-the log of the largest component's diameter.
+Each link first becomes a star, an edge from each of its nodes to the
+smallest, so a link shared by a huge number of nodes costs one row per
+node, never their pairs.  Then two steps alternate until the edges stop
+changing: every node ties its larger neighbours to its smallest one, and
+every node ties its smaller neighbours and itself to the smallest of them.
+Both keep the components and pull them into stars around their smallest
+node; even a long chain halves at each round, so rounds grow with the
+logarithm of its length.
+
+Every round's edges are written to ``work`` and read back, which computes
+the round once and lets a lost executor recompute one round only.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame, work: str,
-                         node: str = "node", link: str = "link", max_rounds: int = 100) -> DataFrame:
+                         node: str = "node", link: str = "link") -> DataFrame:
     """``(node, label)`` for every node of ``nodes``: label is the smallest node of its component.
 
     ``nodes`` has column ``node`` (distinct); ``links`` has ``node`` and
     ``link`` (distinct pairs).  A node without links is its own component.
-
-    A link held by one node connects nothing, so such links are dropped
-    first (most units have a single holder, most tax ids a single record);
-    only nodes left with a shared link take part in the rounds, and every
-    other node is its own component.
-
-    Labels spread from the best-connected node of each component (most
-    shared links, then smallest node), not from the smallest node: a hub
-    reaches the whole component in few hops, where the smallest node may
-    sit at the end of a long chain.  The smallest node of each component
-    is found afterwards by one aggregation per component.
     """
-    degree = links.groupBy(link).agg(F.count(F.lit(1)).alias("__degree"))
-    shared = links.join(degree.where(F.col("__degree") > 1).select(link), link, "left_semi")
-    shared.select(node, link).write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-    active = links.groupBy(node).agg(F.count(F.lit(1)).alias("__links"))
-    start = F.struct((-F.col("__links")).alias("p"), F.col(node).alias("n"))
-    active.select(node, start.alias("label")).write.parquet(f"{work}/round-0")
-    labels = spark.read.parquet(f"{work}/round-0")
-    for i in range(1, max_rounds + 1):
-        _round(links, labels, node, link).write.parquet(f"{work}/round-{i}")
-        labels = spark.read.parquet(f"{work}/round-{i}")
-        if labels.where(F.col("label") != F.col("before")).limit(1).count() == 0:
+    centre = links.groupBy(link).agg(F.min(node).alias("v"))
+    edges = links.join(centre, link).select(F.col(node).alias("u"), "v").where("u != v").distinct()
+    before = None
+    for i in count():
+        edges.write.parquet(f"{work}/round-{i}")
+        edges = spark.read.parquet(f"{work}/round-{i}")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before or now[0] == 0:
             break
-        labels = labels.drop("before")
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    smallest = labels.groupBy("label").agg(F.min(node).alias("__smallest"))
-    found = labels.join(smallest, "label").select(node, F.col("__smallest").alias("label"))
-    alone = nodes.select(node).join(active.select(node), node, "left_anti")
-    return found.unionByName(alone.select(node, F.col(node).alias("label")))
+        before = now
+        edges = _tie_smaller(_tie_larger(edges))
+    found = edges.select(F.col("u").alias("__u"), F.col("v").alias("__v"))
+    return (nodes.select(node).join(found, F.col(node) == F.col("__u"), "left")
+            .select(node, F.coalesce("__v", node).alias("label")))
 
 
-def _round(links: DataFrame, labels: DataFrame, node: str, link: str) -> DataFrame:
-    """One round: spread the best label over each link, then jump to the label's label.
+def _tie_larger(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours, each tied to the smallest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-    Labels only improve and always name a node of the same component; the
-    jump halves the remaining distance to the component's best node.
-    """
-    link_label = links.join(labels, node).groupBy(link).agg(F.min("label").alias("__ll"))
-    proposed = links.join(link_label, link).groupBy(node).agg(F.min("__ll").alias("__pl"))
-    step = labels.join(proposed, node, "left").select(
-        node, F.col("label").alias("before"),
-        F.least(F.col("label"), F.coalesce(F.col("__pl"), F.col("label"))).alias("label"))
-    hop = step.select(F.col(node).alias("__of"), F.col("label").alias("__hop"))
-    jumped = step.join(hop, F.col("label.n") == F.col("__of"), "left")
-    return jumped.select(node, "before",
-                         F.least(F.col("label"), F.coalesce(F.col("__hop"), F.col("label"))).alias("label"))
+
+def _tie_smaller(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours, tied to the smallest of these; each edge leads to a smaller node."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    passed = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return passed.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
