@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from struct import pack
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
 #: After so many new words (about 200 bytes each) an encoder forgets those not seen since the last time.
-WORDS_KEPT = 400_000
-MARKS = frozenset(".,;:")
+WORDS_KEPT = 250_000
+WORDS_HELD = 200_000
+#: Byte-level vocabularies spell a byte as the character of that number or, if that doesn't print, as 256, 257, ...
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 #: ``str.split`` takes these for white space, tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -27,34 +32,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks = {mark: pack("<I", *self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ".,;:"}
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Each text's ids; a null text has none."""
-        split = [_words(text or "") for text in texts]
-        self._learn({word for words in split for word in words})
+    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """Each text's ids; a null text has none.  Holds the words of a few texts at a time."""
+        held: list[list[str]] = []
+        size = 0
+        for text in texts:
+            held.append(_words(text or ""))
+            size += len(held[-1])
+            if size > WORDS_HELD:
+                yield from self._ids(held)
+                held, size = [], 0
+        yield from self._ids(held)
+
+    def _ids(self, texts: list[list[str]]) -> list[bytes]:
+        self._learn(set().union(*texts))
         get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return [b"".join(map(get, words)) for words in texts]
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > WORDS_KEPT:
             self.older, self.known = self.known, {}
-        unknown = words.difference(self.known)
-        again = unknown.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in again)
-        parts = {word: _parts(word) for word in unknown.difference(again)}
-        stems = list({part for found in parts.values() for part in found}.difference(self.known))
-        for stem, ids in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
-            self.known[stem] = b"".join(i.to_bytes(4, "little") for i in ids.ids)
-        for word, found in parts.items():
-            self.known[word] = b"".join(self.known[part] for part in found)
+        known, older, split, others = self.known, self.older, self.tokenizer.model.tokenize, []
+        for word in words.difference(known):
+            ids = older.get(word)
+            if ids is None:
+                # A closing mark never joins the letters before it, and letters need no cleaning: the model alone does.
+                mark = self.marks.get(word[-1:], b"")
+                stem = (word[:-1] if mark else word).lower()
+                if not stem.isalpha() or not stem.isascii() and ("Σ" in word or not is_normalized("NFC", stem)):
+                    others.append(word)
+                    continue
+                ids = known.get(stem) or older.get(stem)
+                if ids is None:
+                    spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
+                    found = [token.id for token in split(spelled)]
+                    ids = known[stem] = pack(f"<{len(found)}I", *found)
+                ids += mark
+            known[word] = ids
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = pack(f"<{len(found.ids)}I", *found.ids)
 
 
 def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ") if any(mark in text for mark in SEPARATORS) else text.split()
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """A word in lower case, cut from one closing mark; only letters are cut, as they never join with marks."""
-    if word[-1:] in MARKS and word[:-1].isalpha() and "Σ" not in word:
-        return word[:-1].lower(), word[-1]
-    return (word.lower(),) if word.isalpha() and "Σ" not in word else (word,)
