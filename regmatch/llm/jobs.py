@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, token_files
+from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, sketches, token_files, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,17 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit_languages(docs.where(~held_out()))
     return languages.document_languages(docs.select("doc_id", "text", held_out().alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document's toxicity; learns from the labels of four fifths of the documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints all documents and tells how near each is to an edited copy and to the next document."""
+    return sketches.compare_with_edits(_table(spark, data_dir, "documents"))
