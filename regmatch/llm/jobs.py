@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, sketches, token_files, toxicity
+from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, repeated_passages, sketches, token_files, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints all documents and tells how near each is to an edited copy and to the next document."""
     return sketches.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuts every passage of 50 bytes or more that a document of a smaller id has as well."""
+    return repeated_passages.cut_repeated(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
