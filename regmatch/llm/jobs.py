@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, repeated_passages, sketches, token_files, toxicity
+from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, repeated_passages, search, sketches, token_files, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,9 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cuts every passage of 50 bytes or more that a document of a smaller id has as well."""
     return repeated_passages.cut_repeated(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each document whose id is divisible by 100, by BM25 over all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))

@@ -128,9 +128,9 @@ def merge(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         taken[np.argsort(merged, kind="stable")] = symbols  # each shard's symbols keep their order
         by_symbol = np.argsort(taken, kind="stable")
         merged, symbol, group = merged[by_symbol], taken[by_symbol], group[by_symbol]
-        border = np.zeros(len(group), np.int32)
-        border[_runs(symbol, group)] = 1
-        group = np.cumsum(border, dtype=np.int32)
+        border = (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1])
+        group = np.zeros(len(symbols), np.int32)
+        np.cumsum(border, out=group[1:])
     return merged, _runs(group)
 
 
