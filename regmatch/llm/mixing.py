@@ -72,9 +72,14 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         more = min(int(counts[i] - take[i]), (rest - EXACT) // int(lengths[i]) or rest // int(lengths[i]))
         take[i] += more
         rest -= more * int(lengths[i])
+    for i in order[::-1]:  # the shortest documents are left to the last step, which needs them most
+        if rest + take[i] * lengths[i] > EXACT:
+            break
+        rest += int(take[i] * lengths[i])
+        take[i] = 0
     # Bit s of ``sums`` is set if some documents left add up to s words; a step adds 1, 2, 4, ... of a length.
     sums, mask, steps = 1, (1 << rest + 1) - 1, []
-    for i in order[::-1]:
+    for i in order:
         left, group = min(int(counts[i] - take[i]), rest // int(lengths[i])), 1
         while left > 0 and not sums >> rest & 1:
             group = min(group, left)
