@@ -12,9 +12,9 @@ COMPANY_LETTERS = "ABCDEFGHJNPQRSUVW"
 # Foreign-resident prefixes and the digit each stands for.
 FOREIGN_PREFIXES = "XYZ"
 
-NATIONAL = r"^[0-9]{8}[A-Z]$"
-FOREIGN = r"^[XYZ][0-9]{7}[A-Z]$"
-COMPANY = rf"^[{COMPANY_LETTERS}][0-9]{{7}}[0-9A-Z]$"
+NATIONAL = r"^[0-9]{8}[A-Z]\z"
+FOREIGN = r"^[XYZ][0-9]{7}[A-Z]\z"
+COMPANY = rf"^[{COMPANY_LETTERS}][0-9]{{7}}[0-9A-Z]\z"
 
 
 def _check_letter(number: Column) -> Column:

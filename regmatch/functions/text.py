@@ -35,5 +35,5 @@ def clean_name(c: Column | str) -> Column:
 
 
 def trim_upper(c: Column | str) -> Column:
-    """Identifier normal form: outer spaces removed, upper case."""
-    return F.upper(F.trim(_col(c)))
+    """Identifier normal form: outer white space removed, upper case."""
+    return F.upper(F.trim(_col(c), F.lit(" \t\n\r\f\v")))

@@ -444,7 +444,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property extract files landed from a stream, each row once."""
     work = job_dir(spark, "extract_stream_ingest")
-    ingest.run_ingest(spark, data_dir, f"{PROPERTIES}.parquet", work)
+    ingest.run_ingest(spark, f"{data_dir}/{PROPERTIES}.parquet", work)
     return ingest.read_landing(spark, work)
 
 
@@ -452,14 +452,14 @@ def roll_stream_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee entries from a stream matched against the prepared register."""
     work = job_dir(spark, "roll_stream_matching")
     props = prep.prepare_properties(read_table(spark, data_dir, PROPERTIES))
-    stream = ingest.file_stream(spark, data_dir, f"{ROLL}.parquet", matching.ROLL_SCHEMA)
+    stream = ingest.file_stream(spark, f"{data_dir}/{ROLL}.parquet", matching.ROLL_SCHEMA)
     return matching.run_matching(spark, stream, props, work)
 
 
 def roll_entries_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of fee entries from a stream, late files included."""
     work = job_dir(spark, "roll_entries_by_load_day")
-    stream = ingest.file_stream(spark, data_dir, f"{ROLL}.parquet", matching.ROLL_SCHEMA)
+    stream = ingest.file_stream(spark, f"{data_dir}/{ROLL}.parquet", matching.ROLL_SCHEMA)
     return daily.run_daily(spark, stream, work)
 
 

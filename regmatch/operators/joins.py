@@ -20,6 +20,16 @@ def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFram
     return out.distinct()
 
 
+def null_part(df: DataFrame, key: str, parts: int = 256) -> Column:
+    """A second join key that deals rows with a NULL ``key`` to many tasks instead of one; 0 for all others."""
+    return F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(parts))).otherwise(0)
+
+
+def spread_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` with ``__part``, the other side of ``null_part``: always 0, but computed, so it stays a join key."""
+    return keys.withColumn("__part", F.pmod(F.xxhash64(*keys.columns), F.lit(1)))
+
+
 def semi_join(df: DataFrame, keys: DataFrame, key: str, keys_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the non-NULL keys of ``keys``.
 
@@ -36,8 +46,8 @@ def anti_join(df: DataFrame, keys: DataFrame, key: str, keys_column: str | None
     This is ``NOT EXISTS``, not ``NOT IN``: a NULL in ``keys`` removes
     nothing, and rows with a NULL ``key`` stay.
     """
-    ks = distinct_keys(keys, keys_column or key, key)
-    return df.join(ks, key, "left_anti").select(*df.columns)
+    ks = spread_keys(distinct_keys(keys, keys_column or key, "__key"))
+    return df.join(ks, (F.col(key) == F.col("__key")) & (null_part(df, key) == F.col("__part")), "left_anti")
 
 
 def positional_join(left: DataFrame, right: DataFrame, keys: Sequence[str],

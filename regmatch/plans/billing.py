@@ -101,7 +101,7 @@ def duplicate_billing(roll_raw: DataFrame) -> DataFrame:
     return out.where(F.col("n_entries") >= 2)
 
 
-ROLL_REFERENCE = r"^[A-Z0-9]{14}[0-9]{4,}[A-Z]{2}$"
+ROLL_REFERENCE = r"^[A-Z0-9]{14}[0-9]{4,}[A-Z]{2}\z"
 
 
 def roll_reference_format(roll_raw: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from regmatch.plans.extracts import cleaned
 from regmatch.spec import OWNER_TEXT, OWNERS, PROPERTIES, PROPERTY_TEXT, ROLL, ROLL_TEXT, SRC_FILE
 
 KEY_PARTS = ("id_parcela", "id_numcargo", "id_ctrl_1", "id_ctrl_2")
-PARCEL_ID = r"^[0-9A-Z]{14}$"
+PARCEL_ID = r"^[0-9A-Z]{14}\z"
 
 
 def null_token_cleanup(raw: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def daily_stream(spark: SparkSession, stream: DataFrame, landing: str, counts: s
 
 def read_counts(spark: SparkSession, counts: str) -> DataFrame:
     """The counts table with columns in order."""
-    return spark.read.parquet(counts).select("day", "n_entries", "n_refs", "n_bajas")
+    schema = "day date, n_entries long, n_refs long, n_bajas long"
+    return spark.read.schema(schema).parquet(counts).select("day", "n_entries", "n_refs", "n_bajas")
 
 
 def run_daily(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:

@@ -31,13 +31,12 @@ def extract_schema(text_columns) -> T.StructType:
 PROPERTY_SCHEMA = extract_schema(PROPERTY_TEXT)
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` whose name matches ``pattern``, as they arrive."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def file_stream(spark: SparkSession, table: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files of a table as they arrive; ``table`` is their folder or a single file."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(table)
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str, quarantine: str) -> None:
@@ -56,17 +55,17 @@ def ingest_stream(spark: SparkSession, source: DataFrame, landing: str, quaranti
             .start())
 
 
-def run_ingest(spark: SparkSession, folder: str, pattern: str, work: str,
+def run_ingest(spark: SparkSession, table: str, work: str,
                schema: T.StructType = PROPERTY_SCHEMA) -> None:
     """Land every file available now under ``work`` and wait for it."""
-    q = ingest_stream(spark, file_stream(spark, folder, pattern, schema), f"{work}/landing",
+    q = ingest_stream(spark, file_stream(spark, table, schema), f"{work}/landing",
                       f"{work}/quarantine", f"{work}/checkpoint")
     q.awaitTermination()
 
 
 def read_landing(spark: SparkSession, work: str, schema: T.StructType = PROPERTY_SCHEMA) -> DataFrame:
     """The landing table of ``run_ingest``, columns in extract order."""
-    return spark.read.parquet(f"{work}/landing").select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{work}/landing").select(*schema.fieldNames())
 
 
 # Landed property rows: each (src_file, src_row) once, in SQL.

@@ -58,8 +58,3 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[
     writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
     salt = F.pmod(F.xxhash64(*keys), F.lit(writers))
     rows.repartition(*[F.col(c) for c in parts], salt).write.mode("append").partitionBy(*parts).parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A landing table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)

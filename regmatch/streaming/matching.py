@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regmatch.functions.text import null_tokens
 from regmatch.operators.joins import distinct_keys
@@ -22,6 +23,8 @@ from regmatch.streaming.landing import append_new
 ROLL_SCHEMA = extract_schema(ROLL_TEXT)
 MATCH_COLUMNS = ("src_file", "src_row", "Ref_Catastral_Fin", "NIF_SP_OT", "loaded_at")
 
+MATCH_SCHEMA = T.StructType([ROLL_SCHEMA[c] for c in MATCH_COLUMNS])
+
 
 def register_keys(prepared_props: DataFrame) -> DataFrame:
     """Distinct non-NULL full references of the prepared properties."""
@@ -51,7 +54,8 @@ def run_matching(spark: SparkSession, stream: DataFrame, prepared_props: DataFra
     keys_path = f"{work}/register_keys"
     register_keys(prepared_props).write.mode("overwrite").parquet(keys_path)
     match_stream(spark, stream, keys_path, f"{work}/matches", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/matches").select(*MATCH_COLUMNS)
+    return spark.read.schema(MATCH_SCHEMA).parquet(f"{work}/matches").select(*MATCH_COLUMNS)
+
 
 # Billed roll rows, once per row, in SQL (the stream's final result).
 ROLL_STREAM_MATCHING_SQL = f"""
