@@ -16,7 +16,7 @@ significantly less often.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -125,19 +125,26 @@ def _lines(texts: list[str]) -> tuple[list[list[str]], np.ndarray]:
     return lines, np.array(counts, np.int64)
 
 
-def _toxic_features(documents: list[set[str]], toxic: np.ndarray) -> set[str]:
-    """Features that toxic documents have significantly more often than clean ones."""
-    bad = Counter(f for found, y in zip(documents, toxic) if y for f in found)
-    good = Counter(f for found, y in zip(documents, toxic) if not y for f in found if f in bad)
-    share = toxic.mean()
-    kept = set()
-    for f, a in bad.items():
-        b = good[f]
-        rate = a / (a + b)
-        gain = a * np.log(rate / share) + (b * np.log((1 - rate) / (1 - share)) if b else 0)
-        if rate > (3 + share) / 4 and gain > EVIDENCE:
-            kept.add(f)
-    return kept
+def _coded(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The different words, each word's number among them, the words of every line, and the lines of each text."""
+    codes: dict[str, int] = {}
+    word, lengths, counts = array("i"), array("i"), []
+    for text in texts:
+        split = (text or "").split("\n")
+        counts.append(len(split))
+        for line in split:
+            found = line.split()
+            lengths.append(len(found))
+            word.extend(codes.setdefault(w, len(codes)) for w in found)
+    return list(codes), np.array(word, np.int32), np.array(lengths, np.int64), np.array(counts, np.int64)
+
+
+def _toxic_features(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
+    """Which features toxic documents have significantly more often than clean ones, by the documents that have each."""
+    rate = bad / (bad + good)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(bad > 0, bad * np.log(rate / share), 0) + np.where(good > 0, good * np.log((1 - rate) / (1 - share)), 0)
+    return (rate > (3 + share) / 4) & (gain > EVIDENCE)
 
 
 def fit_toxicity(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
@@ -158,20 +165,22 @@ def learn(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     """The model of some labelled texts; ``share`` of all texts are toxic."""
     if not toxic.any() or toxic.all():
         return ToxicityModel({}, -10.0, 0.0, 0.0, (0.0, -5.0 if not toxic.any() else 5.0))
-    lines, counts = _lines(texts)
-    lengths = np.array([len(line) for line in lines], np.int64)
-    words, word = np.unique(np.array([w for line in lines for w in line] or [""]), return_inverse=True)
-    word = word[:lengths.sum()]
-    found = [features(w) for w in words.tolist()]
-    text_of = np.repeat(np.repeat(np.arange(len(texts)), counts), lengths)
+    words, word, lengths, counts = _coded(texts)
+    codes: dict[str, int] = {}
+    found = [[codes.setdefault(f, len(codes)) for f in features(w)] for w in words]
+    owner, feature = np.repeat(np.arange(len(words)), [len(fs) for fs in found]), np.array(list(chain.from_iterable(found)), np.int64)
+    text_of = np.repeat(np.repeat(np.arange(len(texts), dtype=np.int32), counts), lengths)
     ends = np.cumsum(np.bincount(text_of, minlength=len(texts)))
-    documents = [{f for w in np.unique(part) for f in found[w]} for part in np.split(word, ends[:-1])]
-    marked = _toxic_features(documents, toxic)
-    names = {f: i for i, f in enumerate(sorted(marked))}
-    tag = np.array([any(f in marked for f in fs) for fs in found], bool)[word] & toxic[text_of]
-    pairs = [(w, names[f]) for w, fs in enumerate(found) for f in fs if f in names]
-    owner, feature = np.array(pairs, np.int64).reshape(-1, 2).T
-    at, lengths = near_weights(np.isin(np.arange(len(words)), owner)[word].astype(float), lengths, 0.0)
+    holders = np.zeros((2, len(codes)), np.int64)  # clean and toxic documents that have each feature
+    for part, y in zip(np.split(word, ends[:-1]), toxic):
+        holders[int(y), list({f for w in np.unique(part).tolist() for f in found[w]})] += 1
+    marked = _toxic_features(holders[1], holders[0], toxic.mean())
+    names = [f for f, kept in zip(codes, marked) if kept]
+    kept = marked[feature]
+    owner, feature = owner[kept], (np.cumsum(marked) - 1)[feature[kept]]
+    known = np.bincount(owner, minlength=len(words)) > 0
+    tag = known[word] & toxic[text_of]
+    at, lengths = near_weights(known[word].astype(float), lengths, 0.0)
     word, tag = word[at], tag[at]
 
     # Gradient steps on the log-likelihood of the tags, each weight with a step size of its own.
@@ -188,8 +197,8 @@ def learn(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
                                 [off.sum(), 0.0, both - joint.sum()]]) - DECAY * weights
         seen += slope ** 2
         weights += RATE * slope / np.sqrt(seen)
-    model = ToxicityModel({f: float(weights[i]) for f, i in names.items()}, float(weights[-3]), 0.0, float(weights[-1]), (1.0, 0.0))
-    return ToxicityModel(model.weights, model.rest, 0.0, model.after_toxic, _curve(expected(texts, WordOdds(model)), toxic, share))
+    model = ToxicityModel({f: float(w) for f, w in zip(names, weights)}, float(weights[-3]), 0.0, float(weights[-1]), (1.0, 0.0))
+    return ToxicityModel(model.weights, model.rest, 0.0, model.after_toxic, _curve(expected_by_parts(texts, WordOdds(model)), toxic, share))
 
 
 def _curve(x: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
@@ -214,6 +223,11 @@ def expected(texts: list[str], odds: WordOdds) -> np.ndarray:
     return np.log(np.bincount(text_of, np.where(p > 0.05, p, 0), minlength=len(counts)) + np.exp(-5))
 
 
+def expected_by_parts(texts: list[str], odds: WordOdds, part: int = 500) -> np.ndarray:
+    """``expected``, holding the words of ``part`` texts at a time."""
+    return np.concatenate([expected(texts[i:i + part], odds) for i in range(0, len(texts), part)] or [np.zeros(0)])
+
+
 def toxic_spans(text: str, odds: WordOdds) -> list[dict[str, int]]:
     """Start and end of each run of toxic words, in characters."""
     spans: list[dict[str, int]] = []
@@ -250,7 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         slope, shift = sent.value.curve
         for batch in batches:
             texts = batch.tolist()
-            x = np.concatenate([expected(texts[i:i + 500], odds) for i in range(0, len(texts), 500)] or [np.zeros(0)])
+            x = expected_by_parts(texts, odds)
             spans = [toxic_spans(text, odds) if text and at > np.log(0.5) else [] for text, at in zip(texts, x)]
             yield pd.DataFrame({"score": _logit(slope * x + shift), "spans": spans})
 
