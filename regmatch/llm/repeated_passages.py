@@ -11,9 +11,9 @@ strings around equal anchors, and these can be dealt to tasks by anchor:
    many documents do;
 3. each task sorts the suffixes of a few shards of these contexts, and
    merges the shards' Burrows-Wheeler transforms by refining their
-   interleaving one symbol at a time; after ``LENGTH`` rounds the borders
-   that were found part the suffixes into intervals of equal strings, and
-   the smallest document of each is known;
+   interleaving a few symbols at a time; once ``LENGTH`` symbols are read
+   the borders that were found part the suffixes into intervals of equal
+   strings, and the smallest document of each is known;
 4. the buckets learn which of their strings a smaller document has, and cut
    the bytes these cover.
 """
@@ -38,6 +38,8 @@ BITS = 27  # of the bitmap's index
 SLICE = 2 << 20
 #: Text of one bucket, and contexts merged at once, in bytes.
 BUCKET, SHARD = 16 << 20, 1 << 20
+#: Contexts compared at once, so that a transform stays in the processor's cache; those of one anchor are never parted.
+TOGETHER = 2_000
 _GRAM_HASH = np.random.default_rng(5).integers(1, 1 << 32, 256, np.uint32)
 
 
@@ -102,28 +104,46 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of the rows in order of their next ``LENGTH`` symbols, and the symbol before each: their transform.
+def wide_symbols(strings: np.ndarray) -> tuple[np.ndarray, int]:
+    """For each place of the rows, read as cycles, the next few symbols as one number of 16 bits, and how many they are.
 
-    Rows are cycles that end in a symbol of their own, 0.
+    Numbers are in the symbols' order and equal only for equal symbols.
+    They stand for five symbols where the rows hold few enough different
+    stretches, as texts do, else for two.
     """
-    n, width = strings.shape
-    doubled = np.concatenate([strings, strings[:, :LENGTH + 5]], 1).astype(np.uint64)
-    words = np.zeros((n, doubled.shape[1] - 5), np.uint64)
-    for i in range(6):  # six symbols of nine bits at a time
-        words = words << np.uint64(9) | doubled[:, i:doubled.shape[1] - 5 + i]
-    tail = words[:, 48:48 + width] >> np.uint64(36)
-    order = np.lexsort([tail.ravel(), *(words[:, i:i + width].ravel() for i in range(42, -1, -6))])
-    return order, np.roll(strings, 1, 1).ravel()[order]
+    def ranked(codes: np.ndarray) -> tuple[np.ndarray, int]:
+        seen = np.zeros(int(codes.max()) + 1, bool)
+        seen[codes] = True
+        rank = np.cumsum(seen, dtype=np.int32) - 1
+        return rank[codes], int(rank[-1]) + 1
+
+    one, ones = ranked(strings)
+    two, twos = ranked(one * ones + np.roll(one, -1, 1))
+    if twos <= 1 << 12:
+        four, fours = ranked(two * twos + np.roll(two, -2, 1))
+        if fours * ones <= 1 << 26:
+            five, fives = ranked(four * ones + np.roll(one, -4, 1))
+            if fives <= 1 << 16:
+                return five.astype(np.uint16), 5
+    return two.astype(np.uint16), 2
+
+
+def transform(codes: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of the rows in order of their next ``LENGTH`` symbols, and the wide symbol before each: their transform.
+
+    Rows are cycles that end in a symbol of their own, 0; ``codes`` are
+    their wide symbols of ``stride`` symbols each.
+    """
+    order = np.lexsort([np.roll(codes, -i, 1).ravel() for i in range(LENGTH - stride, -1, -stride)])
+    return order, np.roll(codes, stride, 1).ravel()[order]
 
 
-def merge(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: list[np.ndarray], stride: int) -> tuple[np.ndarray, np.ndarray]:
     """How the suffixes of several transforms interleave, and the starts of the intervals of equal strings."""
     symbols = np.concatenate(transforms)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
+    merged = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     group = np.zeros(len(symbols), np.int32)
-    merged = source
-    for _ in range(LENGTH):
+    for _ in range(LENGTH // stride):
         taken = np.empty(len(symbols), symbols.dtype)
         taken[np.argsort(merged, kind="stable")] = symbols  # each shard's symbols keep their order
         by_symbol = np.argsort(taken, kind="stable")
@@ -142,8 +162,9 @@ def smaller_documents(contexts: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """
     strings = np.concatenate([contexts, np.zeros((len(contexts), 1), np.uint16)], 1)
     shards = np.array_split(np.arange(len(strings)), min(255, max(2, -(-strings.size // SHARD))))
-    sorted_shards = [transform(strings[rows]) for rows in shards]
-    merged, starts = merge([symbols for _, symbols in sorted_shards])
+    codes, stride = wide_symbols(strings)
+    sorted_shards = [transform(codes[rows], stride) for rows in shards]
+    merged, starts = merge([symbols for _, symbols in sorted_shards], stride)
     suffix = np.empty(len(merged), np.int64)
     suffix[np.argsort(merged, kind="stable")] = np.concatenate(
         [order + rows[0] * strings.shape[1] if len(rows) else order for (order, _), rows in zip(sorted_shards, shards)])
@@ -152,12 +173,21 @@ def smaller_documents(contexts: np.ndarray, docs: np.ndarray) -> np.ndarray:
     whole = (contexts != 0).cumsum(1, dtype=np.int32)
     full = np.zeros((len(contexts), strings.shape[1]), bool)
     full[:, :STARTS] = np.concatenate([whole[:, LENGTH - 1:LENGTH], whole[:, LENGTH:] - whole[:, :-LENGTH]], 1) == LENGTH
-    hit = (least < docs[row]) & full[row, place]
+    hit = np.zeros(full.shape, bool)
+    hit[row, place] = least < docs[row]
     masks = np.zeros(len(contexts), np.uint64)
-    np.bitwise_or.at(masks, row[hit], np.uint64(1) << place[hit].astype(np.uint64))
+    for j in range(STARTS):
+        masks |= (hit[:, j] & full[:, j]).astype(np.uint64) << np.uint64(j)
     return masks
 
 
+def own_strings(found: np.ndarray) -> np.ndarray:
+    """``smaller_documents`` for rows of ``CONTEXT``."""
+    place, left, right = np.arange(-BEFORE, LENGTH), found["left"].astype(int), found["right"].astype(int)
+    inside = (place >= -left[:, None]) & (place < right[:, None])
+    return smaller_documents(np.where(inside, found["around"].astype(np.uint16) + 1, 0).astype(np.uint16), found["doc"])
+
+
 def cut_repeated(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: each text's bytes less those that a smaller document has.
 
@@ -172,8 +202,9 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, parts = max(1, -(-size // BUCKET)), 1 << max(3, int(size // (8 << 20)).bit_length())
-    shift = np.uint64(64 - parts.bit_length() + 1)
+    buckets, parts = max(1, -(-size // BUCKET)), 1 << min(BITS - 3, max(3, int(size // (8 << 20)).bit_length()))
+    part_bits = parts.bit_length() - 1
+    shift = np.uint64(64 - part_bits)
 
     def rank(ids: pd.Series) -> np.ndarray:
         return ids.fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
@@ -196,11 +227,12 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
                 starts = _runs(h)
                 twice = np.minimum(np.diff(starts, append=len(h)), 2)
                 h = np.repeat(h[starts], twice)
-                yield pd.DataFrame([(part, h[at].tobytes()) for part, at in by_part(h)], columns=["part", "hashes"])
+                rest = (h << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)  # 32 bits tell a part's anchors apart
+                yield pd.DataFrame([(part, rest[at].tobytes()) for part, at in by_part(h)], columns=["part", "hashes"])
 
     def repeated(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        h = np.sort(np.frombuffer(b"".join(rows["hashes"]), np.uint64))
-        index = (h[1:][h[1:] == h[:-1]] >> np.uint64(64 - BITS)).astype(np.int64) - key[0] * ((1 << BITS) // parts)
+        h = np.sort(np.frombuffer(b"".join(rows["hashes"]), np.uint32))
+        index = h[1:][h[1:] == h[:-1]] >> np.uint32(32 + part_bits - BITS)
         bits = np.zeros((1 << BITS) // parts, np.uint8)
         bits[index] = 1
         return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits).tobytes()]})
@@ -257,11 +289,10 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
         several = np.repeat(np.diff(alone, append=len(first)) > 1, np.diff(alone, append=len(first)))
         if several.any():
             rows_of = first[several]
-            place, left, right = np.arange(-BEFORE, LENGTH), found["left"][rows_of].astype(int), found["right"][rows_of].astype(int)
-            inside = (place >= -left[:, None]) & (place < right[:, None])
-            symbols = np.where(inside, found["around"][rows_of].astype(np.uint16) + 1, 0).astype(np.uint16)
+            edges = np.append(_runs(found["anchor"][rows_of]), len(rows_of))
+            edges = edges[np.unique(np.searchsorted(edges[:-1], np.arange(0, len(rows_of) + TOGETHER, TOGETHER)))]
             own = np.zeros(len(first), np.uint64)
-            own[several] = smaller_documents(symbols, found["doc"][rows_of])
+            own[several] = np.concatenate([own_strings(found[rows_of[a:b]]) for a, b in zip(edges, edges[1:])])
             masks |= own[one]
         hit = np.flatnonzero(masks)
         hit = hit[np.argsort(bucket[hit], kind="stable")]
