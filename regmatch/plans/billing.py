@@ -19,7 +19,7 @@ from regmatch.plans.extracts import (
     cleaned,
     property_reference,
     roll_reference_keys,
-    unit_int,
+    unit_key,
     with_flag,
 )
 from regmatch.plans.prepare import PREPARED_PROPERTIES_SQL, PREPARED_ROLL_SQL
@@ -151,10 +151,10 @@ def payer_not_holder(roll_raw: DataFrame, props_raw: DataFrame, owners_raw: Data
     """
     refs = _property_refs(props_raw).where(F.col(PROPERTY_REF).isNotNull())
     units = refs.select(F.col(PROPERTY_REF).alias("__ref"), F.col(GROUP_KEY).alias("__p"),
-                        unit_int("id_numcargo").alias("__u")).distinct()
+                        unit_key().alias("__u")).distinct()
     roll = cleaned(roll_raw).where(F.col("NIF_SP_OT").isNotNull())
     linked = roll.join(units, F.col("Ref_Catastral_Fin") == F.col("__ref"), "inner")
-    owners = cleaned(owners_raw).select(F.col(GROUP_KEY).alias("__p"), unit_int("id_numcargo").alias("__u"),
+    owners = cleaned(owners_raw).select(F.col(GROUP_KEY).alias("__p"), unit_key().alias("__u"),
                                         trim_upper(F.col("tit_nif")).alias("__nif"))
     owners = owners.where(F.col("__p").isNotNull() & F.col("__u").isNotNull())
     holders = owners.groupBy("__p", "__u").agg(F.count(F.lit(1)).alias("n_holders"))

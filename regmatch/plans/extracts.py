@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmatch.functions.keys import composite_key
-from regmatch.functions.numbers import int_value
+from regmatch.functions.numbers import int_text, int_value
 from regmatch.functions.text import null_tokens
 from regmatch.operators.columns import clean_tokens, string_columns
 from regmatch.operators.joins import distinct_keys, null_part, spread_keys
@@ -33,6 +33,11 @@ def unit_int(col: str = "id_numcargo") -> Column:
     return int_value(F.col(col))
 
 
+def unit_key(col: str = "id_numcargo") -> Column:
+    """The unit number as canonical text of any length, to compare units by; NULL if missing or not an integer."""
+    return int_text(F.col(col))
+
+
 def property_reference(parcel: str = "id_parcela", unit: str = "id_numcargo",
                        c1: str = "id_ctrl_1", c2: str = "id_ctrl_2") -> Column:
     """Full reference of a cleaned property row; NULL when a part is missing or invalid."""

@@ -9,6 +9,7 @@ from regmatch.functions.text import trim_upper
 from regmatch.operators.components import connected_components
 from regmatch.operators.joins import anti_join
 from regmatch.plans.billing import ROLL_REFERENCE
+from regmatch.plans.holdings import owners_without_property
 from regmatch.plans.quality import PARCEL_ID
 from regmatch.spec import PROPERTY_TEXT, ROLL_TEXT
 from regmatch.streaming import daily, ingest, matching
@@ -40,6 +41,14 @@ def test_rows_without_a_key_are_spread(spark):
     assert len(sizes) == 8 and max(sizes) < 2 * 4000 / 8
 
 
+def test_units_of_any_length_are_compared(spark):
+    long = "1234567890123456789012345"
+    columns = "src_file string, src_row long, id_parcela string, id_numcargo string, tit_nif string"
+    owners = spark.createDataFrame([("o", 2, "p", "00" + long, "a"), ("o", 3, "p", long + "6", "b")], columns)
+    props = spark.createDataFrame([("b", 2, "p", long, None)], columns)
+    assert [r.src_row for r in owners_without_property(owners, props).collect()] == [3]
+
+
 def test_long_chains_are_one_component(spark, tmp_path):
     links = spark.range(300).selectExpr("explode(array(id, id + 1)) as node", "id as link")
     found = connected_components(spark, links.select("node").distinct(), links, str(tmp_path / "rounds"))
