@@ -3,15 +3,16 @@
 Documents fall into shards of bounded size.  A shard's task builds an
 inverted index of the words that the queries hold, cut into blocks of
 documents, and keeps the highest score a word gives within each block.
-For a query the sum of these bounds every document of a block, so blocks
-are scored from the highest bound down until none can beat the k-th score
-found.  Word frequencies, document count and mean length are those of all
+For a query the sum of these bounds every document of a block, so a block
+is scored only for the queries whose k-th score so far it may beat, blocks
+of high bounds first.  A block meets all these queries at once, common
+words as a matrix product.  Word frequencies, document count and mean length are those of all
 documents, so the shards' scores compare and their best k merge exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,11 @@ from regmatch.session import ship_package
 
 K1, B = 1.2, 0.75
 #: Documents of a block and of a shard, and queries answered in one task.
-BLOCK, SHARD, QUERIES = 64, 8_000, 2_000
+BLOCK, SHARD, QUERIES = 128, 8_000, 2_000
+#: Words in more than this share of a shard's documents are scored as a matrix.
+COMMON = 0.03
+#: Scores are rounded to so many digits; bounds may be lower than a score by rounding, never by more than the slack.
+DIGITS, SLACK = 9, 1e-6
 
 
 class WordCounts:
@@ -40,52 +45,91 @@ class WordCounts:
         return np.unique(self.hash.of(self.hash.sums(data), start, end).view(np.int64), return_counts=True)
 
 
-def best_matches(texts: list[str], queries: list[np.ndarray], weights: list[np.ndarray], mean_length: float,
-                 k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and scores of the ``k`` best texts for each query, a list of words with their weights."""
-    count = WordCounts()
-    words = np.unique(np.concatenate(queries))
-    rows, terms, impacts = [], [], []
-    for i, text in enumerate(texts):
-        found, n = count(text)
-        at = np.searchsorted(words, found)
-        known = words[np.minimum(at, len(words) - 1)] == found
-        norm = K1 * (1 - B + B * n.sum() / mean_length)
-        rows.append(np.full(known.sum(), i))
-        terms.append(at[known])
-        impacts.append((n * (K1 + 1) / (n + norm))[known])
-    row, term, impact = (np.concatenate(x) for x in (rows, terms, impacts))
-    order = np.argsort(term, kind="stable")  # postings by word, then row
-    row, term, impact = row[order], term[order], impact[order]
-    first = np.searchsorted(term, np.arange(len(words) + 1))
-    # The highest impact of each word in each block that has it.
-    start = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (row[1:] // BLOCK != row[:-1] // BLOCK)])) if len(term) else term
-    most, block = (np.maximum.reduceat(impact, start), row[start] // BLOCK) if len(term) else (impact, term)
-    first_block, ends = np.searchsorted(term[start], np.arange(len(words) + 1)), np.append(start, len(term))
-
-    def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        n = high - low
-        return np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-
-    for query, weight in zip(queries, weights):
-        at = np.searchsorted(words, query)
-        held = ranges(first_block[at], first_block[at + 1])  # entries of the query's words, by block
-        share = np.repeat(weight, first_block[at + 1] - first_block[at])
-        bound = np.bincount(block[held], most[held] * share, minlength=-(-len(texts) // BLOCK))
-        by_block = np.argsort(block[held], kind="stable")
-        held, share = held[by_block], share[by_block]
-        edge = np.searchsorted(block[held], np.arange(len(bound) + 1))
-        best, scores, step, order = np.zeros(0, np.int64), np.zeros(0), 4, np.argsort(-bound, kind="stable")
-        while len(order) and bound[order[0]] > 0 and (len(best) < k or bound[order[0]] >= scores[-1]):
-            now, order = order[:step], order[step:]
-            entries = ranges(edge[now], edge[now + 1])
-            posts = ranges(ends[held[entries]], ends[held[entries] + 1])
-            each = np.repeat(share[entries], ends[held[entries] + 1] - ends[held[entries]])
-            found, inverse = np.unique(row[posts], return_inverse=True)
-            best, scores = np.concatenate([best, found]), np.concatenate([scores, np.bincount(inverse, impact[posts] * each)])
-            top = np.lexsort([best, -scores])[:k]
-            best, scores, step = best[top], scores[top], step * 2
-        yield best, scores
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` up to its ``high``, in a row."""
+    n = high - low
+    return np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+class QueryWeights:
+    """The word weights of many queries: a matrix for ``common`` words, lists by word for the others."""
+
+    def __init__(self, words: np.ndarray, queries: list[np.ndarray], weights: list[np.ndarray], common: np.ndarray):
+        self.queries, self.column = len(queries), np.where(common, np.cumsum(common) - 1, -1)
+        term, weight = np.searchsorted(words, np.concatenate(queries)), np.concatenate(weights)
+        query, often = np.repeat(np.arange(len(queries)), [len(q) for q in queries]), common[term]
+        self.matrix = np.zeros((int(common.sum()), len(queries)))
+        self.matrix[self.column[term[often]], query[often]] = weight[often]
+        term, query, weight = term[~often], query[~often], weight[~often]
+        order = np.argsort(term, kind="stable")
+        self.query, self.weight = query[order], weight[order]
+        self.first = np.searchsorted(term[order], np.arange(len(words) + 1))
+
+    def scores(self, row: np.ndarray, term: np.ndarray, impact: np.ndarray, rows: int, asked: np.ndarray) -> np.ndarray:
+        """Scores of ``rows`` rows, given by their postings, for the queries that ``asked`` numbers."""
+        column = self.column[term]
+        often = column >= 0
+        dense = np.zeros((rows, len(self.matrix)))
+        dense[row[often], column[often]] = impact[often]
+        every = 2 * len(asked) > self.queries  # a copy of most of the matrix costs more than it saves
+        found = dense @ (self.matrix if every else self.matrix[:, asked])
+        row, term, impact = row[~often], term[~often], impact[~often]
+        held, n = _ranges(self.first[term], self.first[term + 1]), self.first[term + 1] - self.first[term]
+        rare = np.bincount(np.repeat(row, n) * self.queries + self.query[held], np.repeat(impact, n) * self.weight[held],
+                           minlength=rows * self.queries).reshape(rows, self.queries)
+        return (found + rare)[:, asked] if every else found + rare[:, asked]
+
+
+def best_matches(texts: Iterable[str | None], queries: list[np.ndarray], weights: list[np.ndarray], mean_length: float,
+                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query, row, score)`` of the ``k`` best texts for each query, a list of words with their weights.
+
+    Only texts that share a word with the query count; of equal scores the earlier rows win.
+    """
+    count, words = WordCounts(), np.unique(np.concatenate(queries))
+    blocks, held, texts = [], np.zeros(len(words), np.int64), list(texts)
+    for start in range(0, len(texts), BLOCK):
+        rows, terms, impacts = [], [], []
+        for i, text in enumerate(texts[start:start + BLOCK]):
+            found, n = count(text)
+            at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+            known = words[at] == found
+            norm = K1 * (1 - B + B * n.sum() / mean_length)
+            rows.append(np.full(known.sum(), i))
+            terms.append(at[known])
+            impacts.append((n * (K1 + 1) / (n + norm))[known])
+        blocks.append(tuple(np.concatenate(x) for x in (rows, terms, impacts)))
+        held += np.bincount(blocks[-1][1], minlength=len(words))
+    index = QueryWeights(words, queries, weights, held > COMMON * len(texts))
+    everyone = np.arange(len(queries))
+
+    def bounds(block: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        _, term, impact = block
+        order = np.lexsort([-impact, term])
+        first = order[np.flatnonzero(np.diff(term[order], prepend=-1))]  # each word's highest impact
+        return index.scores(np.zeros(len(first), np.int64), term[first], impact[first], 1, everyone)[0]
+
+    bound = np.array([bounds(block) for block in blocks]).reshape(len(blocks), len(queries))
+    least = np.zeros(len(queries))  # the k-th score so far
+    query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for b in np.argsort(-bound.sum(1), kind="stable"):
+        asked = np.flatnonzero((bound[b] > 0) & (bound[b] >= least - SLACK))
+        if not len(asked):
+            continue
+        # Rounded, as equal texts may differ in the last digits.
+        found = index.scores(*blocks[b], min(BLOCK, len(texts) - b * BLOCK), asked).round(DIGITS)
+        at, who = np.nonzero((found > 0) & (found >= least[asked]))
+        if not len(at):
+            continue
+        query, row, score = (np.concatenate(x) for x in ((query, asked[who]), (row, b * BLOCK + at), (score, found[at, who])))
+        order = np.lexsort([row, -score, query])
+        query, row, score = query[order], row[order], score[order]
+        first = np.searchsorted(query, np.arange(len(queries) + 1))
+        kept = np.arange(len(query)) - first[query] < k
+        full = np.flatnonzero(np.diff(first) >= k)
+        least[full] = score[first[full] + k - 1]
+        query, row, score = query[kept], row[kept], score[kept]
+    return query, row, score
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -122,14 +166,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                   .select("query_id", "words.word", "words.weight"), "search-queries")
 
     def answer(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
         if len(rows) and len(asked):
             rows = rows.sort_values("doc_id", ignore_index=True)
             ids = rows["doc_id"].to_numpy()
-            found = best_matches(rows["text"].tolist(), asked["word"].tolist(), asked["weight"].tolist(), mean_length, k + 1)
-            out = [(query, ids[i], score) for query, (best, scores) in zip(asked["query_id"], found)
-                   for i, score in zip(best, scores) if ids[i] != query]
-        return pd.DataFrame(out, columns=["query_id", "doc_id", "score"])
+            query, row, score = best_matches(rows["text"], asked["word"].tolist(), asked["weight"].tolist(), mean_length, k + 1)
+            found = pd.DataFrame({"query_id": asked["query_id"].to_numpy()[query], "doc_id": ids[row], "score": score})
+            return found[found["query_id"] != found["doc_id"]]
+        return pd.DataFrame(columns=["query_id", "doc_id", "score"])
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
