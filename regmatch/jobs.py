@@ -396,26 +396,33 @@ def property_standard_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # History -------------------------------------------------------------------
 
+SNAPSHOT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _before_and_since(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    since = F.coalesce(F.col("loaded_at") >= F.lit(SNAPSHOT), F.lit(False))
+    return raw.where(~since), raw.where(since)
+
+
 def property_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current register merged from the extract; quarantine and register written."""
-    raw = read_table(spark, data_dir, PROPERTIES)
-    run = RunWriter(spark, job_dir(spark, "property_register_upsert"))
-    _, quarantined = history.register_candidates(raw)
-    out = run.write_all({"quarantine": quarantined, "register": history.property_register(raw)})
-    run.commit()
-    return out["register"]
+    """The property register of the earlier deliveries with those since the snapshot date merged into it."""
+    table = job_dir(spark, "property_register_upsert")
+    for delivered in _before_and_since(read_table(spark, data_dir, PROPERTIES)):
+        register = history.merge_register(spark, delivered, table)
+    return register
 
 
 def roll_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active roll entries, one per reference; the merged state is written."""
-    state = _write_one(spark, "roll_current_state", "state", history.roll_state(read_table(spark, data_dir, ROLL)))
-    return history.current_roll(state)
+    """Active roll entries, one per reference, after merging the deliveries since the snapshot date into the roll."""
+    table = job_dir(spark, "roll_current_state")
+    for delivered in _before_and_since(read_table(spark, data_dir, ROLL)):
+        roll = history.merge_roll(spark, delivered, table)
+    return roll
 
 
 def register_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units added or re-addressed since 2026-01-01 (UTC)."""
-    cutoff = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    return history.register_snapshot_diff(read_table(spark, data_dir, PROPERTIES), cutoff)
+    return history.register_snapshot_diff(read_table(spark, data_dir, PROPERTIES), SNAPSHOT)
 
 
 # Exports -------------------------------------------------------------------

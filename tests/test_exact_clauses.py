@@ -9,8 +9,11 @@ from regmatch.functions.text import trim_upper
 from regmatch.operators.components import connected_components
 from regmatch.operators.joins import anti_join
 from regmatch.plans.billing import ROLL_REFERENCE
+from regmatch.plans.builders import normalize_names
 from regmatch.plans.holdings import owners_without_property
 from regmatch.plans.quality import PARCEL_ID
+from regmatch.plans.streets import street_name_master
+from regmatch.sources.xlsx import date_text
 from regmatch.spec import PROPERTY_TEXT, ROLL_TEXT
 from regmatch.streaming import daily, ingest, matching
 
@@ -77,3 +80,21 @@ def test_a_stream_without_matches_gives_an_empty_table(spark, tmp_path):
     assert matching.run_matching(spark, stream, register, str(tmp_path / "match")).count() == 0
     stream = ingest.file_stream(spark, table, matching.ROLL_SCHEMA)
     assert [r.n_entries for r in daily.run_daily(spark, stream, str(tmp_path / "daily")).collect()] == [1]
+
+
+def test_whole_minutes_keep_their_second():
+    texts = [date_text(f"{45000 + minute / 1440:.15g}") for minute in range(1440)]
+    assert texts == [f"2023-03-15 {minute // 60:02d}:{minute % 60:02d}:00" for minute in range(1440)]
+
+
+def test_street_master_counts_cells_as_stored(spark):
+    rows = [("f", 1, "61001", "NULL"), ("f", 2, "61001", ""), ("f", 2, "61001", ""), ("f", 3, "61001", None)]
+    props = spark.createDataFrame(rows, "src_file string, src_row long, dom_codmun string, dom_nomvia string")
+    assert {(r["clean_name"], r["n_rows"]) for r in street_name_master(props).collect()} == {("NULL", 1), ("", 1)}
+
+
+def test_low_thresholds_keep_accepted_names(spark):
+    master = spark.createDataFrame([(1, 7, "RU", "MAYOR")], "cod_mun long, cod_via long, sigla string, nom_via string")
+    names = spark.createDataFrame([("1", "MAYXX"), ("1", "QQQQQ")], "mun string, name string")
+    out = normalize_names(names, ["name"], ["mun"], master, prob_auto=0.5, prob_review=0.3)
+    assert {tuple(r)[1:4] for r in out.collect()} == {("MAYXX", "MAYOR", "auto"), ("QQQQQ", "QQQQQ", "unmatched")}
