@@ -148,16 +148,19 @@ def _toxic_features(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarr
 
 
 def fit_toxicity(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
-    """Learns from ``text`` and ``toxic`` of about ``sample`` rows, half of them toxic where there are enough.
+    """Learns from ``text`` and ``toxic`` of about ``sample`` different texts, half of them toxic where there are enough.
 
-    Rows are chosen by a hash of their text.  Rows without a label teach
-    nothing; without any toxic row every text scores low.
+    Texts are chosen by their hash.  Copies of a text count once for each
+    label, so that a text of many copies doesn't crowd out the others.
+    Rows without a label teach nothing; without any toxic row every text
+    scores low.
     """
     rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
-    n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    key = F.xxhash64("text")
+    n = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count_distinct(key).alias("n")).collect()}
     some = min(n.get(1, 0), sample // 2)
     part = F.when(F.col("toxic") == 1, some / max(1, n.get(1, 0))).otherwise(min(1.0, (sample - some) / max(1, n.get(0, 0))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20)).toPandas().sort_values("text", ignore_index=True)
+    chosen = rows.where(F.pmod(key, F.lit(1 << 20)) < part * (1 << 20)).distinct().toPandas().sort_values(["text", "toxic"], ignore_index=True)
     return learn(chosen["text"].tolist(), chosen["toxic"].to_numpy() == 1, n.get(1, 0) / max(1, sum(n.values())))
 
 

@@ -157,6 +157,14 @@ def test_toxic_spans(spark):
         assert [r.text[s.start:s.end].startswith("grumblo") for s in r.spans] == [True] * (r.doc_id >= 0 and r.doc_id % 5 == 0)
 
 
+def test_many_copies_leave_other_toxic_texts_in_the_sample(spark):
+    # made-up texts, in which "grumblo" stands for a toxic word
+    rows = [("one text with many copies", 1)] * 3000 + [(f"w{i} grumblo w{i % 7}", 1) for i in range(90)] + [(f"w{i} calm w{i % 7}", 0) for i in range(400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), sample=200)
+    scores = toxicity.score_toxicity(spark.createDataFrame([("x1 grumblo x2",), ("x1 calm x2",)], "text string"), model).collect()
+    assert [r.score >= 0.5 for r in scores] == [True, False]
+
+
 def test_near_duplicate_groups(docs, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # so that families take several blocks
     sets = {}
