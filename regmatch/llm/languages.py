@@ -49,15 +49,13 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return bins, counts[bins]
 
 
-def fit_languages(labelled: DataFrame, sample: int = 20_000) -> LanguageModel:
-    """Learns from the ``text`` and ``lang`` of about ``sample`` rows, chosen by a hash of the text.
+def fit_languages(labelled: DataFrame) -> LanguageModel:
+    """Learns from the ``text`` and ``lang`` of all rows, so that no language is too rare to be learned.
 
     Rows without a text or label teach nothing.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    part = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
@@ -69,7 +67,7 @@ def fit_languages(labelled: DataFrame, sample: int = 20_000) -> LanguageModel:
             bins = np.flatnonzero(counts)
             yield pd.DataFrame({"lang": lang, "bin": bins, "n": counts[bins]})
 
-    counted = chosen.mapInPandas(count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
+    counted = labelled.mapInPandas(count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(counted["lang"].unique())
     table = np.full((BINS, len(names)), SMOOTHING)
     table[counted["bin"], np.searchsorted(names, counted["lang"])] += counted["n"]

@@ -104,6 +104,13 @@ def test_languages_and_mixtures(spark):
     assert 0.3 < got[3].score < 0.8
 
 
+def test_rare_languages_are_learned(spark):
+    # made-up languages: one of very many texts, five of a single one
+    common = spark.range(60_000).selectExpr("concat('kato miru ', id) as text", "'aa' as lang")
+    rare = spark.createDataFrame([(f"schein berung {i}", f"b{i}") for i in range(5)], "text string, lang string")
+    assert languages.fit_languages(common.unionByName(rare)).names == ["aa", "b0", "b1", "b2", "b3", "b4"]
+
+
 def test_search_finds_the_best(docs, texts):
     queries = docs.where("doc_id % 4 = 0").selectExpr("doc_id as query_id", "text")
     got = defaultdict(list)
