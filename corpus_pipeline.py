@@ -17,8 +17,14 @@ from regmatch.llm.workspace import saved
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents without any text in a language; labels found in ``docs`` teach the model."""
-    found = languages.document_languages(docs, languages.fit_languages(docs))
+    """Rejects documents without any text in a language; labels found in ``docs`` teach the model.
+
+    Without any label, only documents without a letter go.
+    """
+    model = languages.fit_languages(docs)
+    if not model.names:
+        return languages.with_letters(docs)
+    found = languages.document_languages(docs, model)
     return found.where("lang_pred != 'und'").select(*docs.columns)
 
 

@@ -102,6 +102,17 @@ def languages_of(text: str, model: LanguageModel) -> list[tuple[str, float]]:
     return sorted(((model.names[i], float(s)) for i, s in zip(order, found)), key=lambda x: -x[1])
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a letter of any script."""
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("boolean")
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(text and LETTER.search(text)) for text in texts])
+
+    return docs.where(has_letter("text"))
+
+
 def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its share, 0 to 1) and ``shares``, all languages found.
 
