@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regmatch.llm import languages, line_index, mixing, near_duplicates, packing
 from regmatch.llm.jobs import word_tokenizer
-from regmatch.llm.workspace import saved
+from regmatch.llm.workspace import numbered, saved
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id, or have none, are documents of their own; one
+    without an id stays only if its whole group has none.
+    """
+    rows = numbered(docs, "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    members = saved(groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = members.groupBy("component_id").agg(first["__row"].alias("__row"))
+    repeats = members.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(repeats, "__row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,12 @@ def test_documents_without_any_language_label_stay(spark):
     kept = corpus_pipeline.keep_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    text = [" ".join(f"{word}{i}" for i in range(30)) for word in ("one", "two", "three", "four", "five")]
+    docs = table(spark, rows(*[(5, text[0])] * 3, *[(None, text[1])] * 3, (None, text[2]), (8, text[2]), (7, text[2] + " more"), (9, text[3]), (9, text[4])))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(5, text[0]), (None, text[1]), (7, text[2] + " more"), (9, text[3]), (9, text[4])])
