@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regmatch.llm.workspace import saved
+from regmatch.llm.workspace import numbered, saved
 from regmatch.session import ship_package
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -95,18 +95,19 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, also: Sequence[str] = ()) -> DataFrame:
     """How often each document enters the mix.
 
     Returns ``doc_id, source, size, source_size, target, copies``: words
     of the text (null: 0), of its source and of the source's budget, and
-    the whole number of times the mix takes the document.  Rows that share
-    an id are documents of their own.  An empty table gives an empty one.
+    the whole number of times the mix takes the document; and the columns
+    ``also`` of ``docs``.  Rows that share an id are documents of their own.
+    An empty table gives an empty one.
     """
     ship_package(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
     part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS)).cast("int")
-    sized = saved(docs.select("doc_id", "source", size.alias("size"), part.alias("part")), "document-sizes")
+    sized = saved(docs.select("doc_id", "source", size.alias("size"), part.alias("part"), *also), "document-sizes")
     by_part = sized.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
     lengths = by_part.groupBy("source", "size").agg(F.sum("n").alias("n"))
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -127,11 +128,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     earlier = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     quota = _join(by_part, plan, ["source", "size"]).withColumn(
         "extra", F.col("extra") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", *also))
     ranked = sized.withColumn("rank", rank)
     return _join(ranked, saved(quota, "mixing-quota"), ["source", "size", "part"]).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("passes") + (F.col("rank") <= F.col("extra")).cast("long")).alias("copies"))
+        (F.col("passes") + (F.col("rank") <= F.col("extra")).cast("long")).alias("copies"), *also)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -144,8 +145,10 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: ``docs`` with every document repeated as often as it is taken.
 
-    Needs ids that are unique; documents of no words or outside the budget go.
+    Rows that share an id, or have none, are documents of their own.
+    Documents of no words or outside the budget go.
     """
-    copies = mix_sources(docs, **settings).where("copies > 0").select("doc_id", "copies")
-    return (_join(docs, copies, ["doc_id"]).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .drop("copies"))
+    rows = numbered(docs, "documents-to-mix")
+    copies = mix_sources(rows, also=["__row"], **settings).where("copies > 0").select("__row", "copies")
+    return (rows.join(copies, "__row").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .drop("copies", "__row"))

@@ -25,3 +25,13 @@ def test_one_copy_stays_whatever_the_ids(spark):
     assert kept.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
         [(5, text[0]), (None, text[1]), (7, text[2] + " more"), (9, text[3]), (9, text[4])])
+
+
+def test_mix_meets_its_target_whatever_the_ids(spark):
+    docs = table(spark, rows(*[(None if i % 2 else 1, f"t{i}" + " word" * (i % 7)) for i in range(80)]))
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    taken = Counter(r.text for r in mixed.collect())
+    assert max(taken.values()) <= 2
+    words = sum(len(r.text.split()) for r in docs.collect())
+    assert abs(sum(len(text.split()) * n for text, n in taken.items()) - 1.5 * words) <= 1
