@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmatch.llm import languages, line_index, mixing, near_duplicates, packing, repeated_passages, search, sketches, token_files, toxicity
+from regmatch.llm import (divergence, languages, line_index, mixing, near_duplicates, packing, repeated_passages, resampling, search, simhash,
+                          sketches, token_files, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,19 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents most like each document whose id is divisible by 100, by BM25 over all documents."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def group_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups all documents whose fingerprints of four-word shingles differ in four bits at most."""
+    return simhash.fingerprint_groups(_table(spark, data_dir, "documents")).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a twentieth of the documents of 20 words or more, by their likeness to the texts of ``benchmark``."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and their ten most telling terms."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
