@@ -1,6 +1,6 @@
 """Column expressions used by the jobs; all run inside the JVM."""
 
-from regmatch.functions.text import clean_name, null_tokens, trim_upper
+from regmatch.functions.text import clean_name, null_tokens, trim_upper, trimmed
 from regmatch.functions.numbers import (
     int_text,
     int_value,
@@ -24,6 +24,7 @@ __all__ = [
     "strict_int_text",
     "tax_id_is_valid",
     "trim_upper",
+    "trimmed",
     "unit_reference",
     "zero_pad",
 ]

@@ -34,6 +34,11 @@ def clean_name(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(folded, r"\s+", " "))
 
 
+def trimmed(c: Column | str) -> Column:
+    """Without outer white space of any kind."""
+    return F.trim(_col(c), F.lit(" \t\n\r\f\v"))
+
+
 def trim_upper(c: Column | str) -> Column:
     """Identifier normal form: outer white space removed, upper case."""
-    return F.upper(F.trim(_col(c), F.lit(" \t\n\r\f\v")))
+    return F.upper(trimmed(c))

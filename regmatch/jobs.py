@@ -310,7 +310,7 @@ def property_reference_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_glob_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property rows of the batch files named ``lote_*_d0??.xlsx``."""
-    return quality.file_glob_selection(read_table(spark, data_dir, PROPERTIES), "*/bien_inmueble",
+    return quality.file_glob_selection(read_table(spark, data_dir, PROPERTIES), PROPERTIES,
                                        "lote_*_d0??.xlsx")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regmatch.functions.text import clean_name, trim_upper
+from regmatch.functions.text import clean_name, trim_upper, trimmed
 from regmatch.operators.joins import anti_join, distinct_keys
 from regmatch.plans import sqltext as q
 from regmatch.plans.extracts import (
@@ -178,7 +178,7 @@ def roll_address_mismatch(roll_raw: DataFrame, props_raw: DataFrame) -> DataFram
     roll = cleaned(roll_raw).where(F.col("Ref_Catastral_Fin").isNotNull())
     linked = roll.join(refs, F.col("Ref_Catastral_Fin") == F.col("__ref"), "inner")
     street_same = clean_name(F.col("NOMBRE_CALL_OT")) == clean_name(F.col("dom_nomvia"))
-    number_same = F.trim(F.col("NUMERO_OT")) == F.trim(F.col("dom_num_1"))
+    number_same = trimmed("NUMERO_OT") == trimmed("dom_num_1")
     out = linked.select("src_file", "src_row", "property_file", "property_row", "NOMBRE_CALL_OT", "dom_nomvia",
                         (~F.coalesce(street_same, F.lit(False))).alias("street_differs"),
                         (~F.coalesce(number_same, F.lit(False))).alias("number_differs"))

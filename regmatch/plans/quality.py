@@ -155,19 +155,18 @@ def glob_regex(pattern: str) -> str:
     out = []
     for ch in pattern:
         out.append(".*" if ch == "*" else "." if ch == "?" else re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + r"\z"
 
 
 def select_files(raw: DataFrame, folder: str, pattern: str, path_col: str = SRC_FILE) -> DataFrame:
-    """Rows whose source file lies directly in ``folder`` and whose name matches ``pattern``.
+    """Rows whose source file lies in a folder named ``folder`` and has a name matching ``pattern``.
 
-    Both are globs (``*``, ``?``), matched case-sensitively; the folder
-    against everything before the last ``/``, the pattern against the rest.
+    The file's name is the text after the last ``/``, its folder the text
+    between the last two.  ``pattern`` is a glob (``*``, ``?``) for the
+    whole name; both compare case-sensitively.
     """
-    path = F.col(path_col)
-    parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
-    return raw.where(parent.rlike(glob_regex(folder)) & name.rlike(glob_regex(pattern)))
+    parts = F.split(F.col(path_col), "/")
+    return raw.where((F.try_element_at(parts, F.lit(-2)) == folder) & F.element_at(parts, -1).rlike(glob_regex(pattern)))
 
 
 def file_glob_selection(props_raw: DataFrame, folder: str, pattern: str) -> DataFrame:
@@ -261,5 +260,5 @@ FROM ({_P}) p"""
 # Rows of files selected by folder and name pattern, in SQL.
 FILE_GLOB_SELECTION_SQL = """
 SELECT DISTINCT src_file, src_row, id_parcela, id_numcargo FROM bien_inmueble
-WHERE regexp_full_match(regexp_extract(src_file, '^(.*)/[^/]*$', 1), '.*.*.*/bien_inmueble')
-  AND regexp_full_match(regexp_extract(src_file, '([^/]*)$', 1), 'lote_.*_d0..\\.xlsx')"""
+WHERE split_part(src_file, '/', -2) = 'bien_inmueble'
+  AND regexp_full_match(split_part(src_file, '/', -1), 'lote_.*_d0..\\.xlsx')"""

@@ -98,3 +98,24 @@ def test_low_thresholds_keep_accepted_names(spark):
     names = spark.createDataFrame([("1", "MAYXX"), ("1", "QQQQQ")], "mun string, name string")
     out = normalize_names(names, ["name"], ["mun"], master, prob_auto=0.5, prob_review=0.3)
     assert {tuple(r)[1:4] for r in out.collect()} == {("MAYXX", "MAYOR", "auto"), ("QQQQQ", "QQQQQ", "unmatched")}
+
+
+def test_file_names_match_whole(spark):
+    from regmatch.plans.quality import select_files
+    # Made-up paths; the second name ends in a line break, the third lies one folder deeper.
+    paths = ["x/lotes/a1.xlsx", "x/lotes/a1.xlsx\n", "lotes/x/a1.xlsx", "a1.xlsx", "/lotes/a12.xlsx"]
+    df = spark.createDataFrame([(p,) for p in paths], "src_file string")
+    assert [r[0] for r in select_files(df, "lotes", "a?.xlsx").collect()] == paths[:1]
+
+
+def test_shares_are_plain_numbers(spark):
+    from regmatch.plans.holdings import share_value
+    cells = ["50d", "33,33", " 100 ", ".5", "1,2,3", "0x1p3", None]
+    got = spark.createDataFrame([(c,) for c in cells], "c string").select(share_value(F.col("c"))).collect()
+    assert [r[0] for r in got] == [None, 33.33, 100.0, 0.5, None, None, None]
+
+
+def test_house_numbers_compare_without_outer_white_space(spark):
+    from regmatch.functions.text import trimmed
+    got = spark.createDataFrame([("\t12\n",), (" 1 2 ",)], "c string").select(trimmed("c")).collect()
+    assert [r[0] for r in got] == ["12", "1 2"]

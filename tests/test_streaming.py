@@ -76,3 +76,26 @@ def test_matching_and_daily_counts_are_order_free(spark, sf0001, tmp_path):
     assert rows_of(counts) == rows_of(whole_d.select("day", "n_entries", "n_refs", "n_bajas"))
     assert sum(r.n_entries for r in counts.collect()) == roll.dropDuplicates(["src_file", "src_row"]).count()
     assert Counter(r.day for r in counts.collect()).most_common(1)[0][1] == 1
+
+
+@pytest.mark.parametrize("as_file", [True, False])
+def test_streams_read_a_single_file_and_a_folder(spark, props_raw, tmp_path, as_file):
+    folder = tmp_path / "delivered"
+    props_raw.limit(50).coalesce(1).write.parquet(str(folder))
+    table = tmp_path / "table.parquet"
+    if as_file:
+        next(folder.glob("*.parquet")).rename(table)
+    else:
+        folder.rename(table)
+    ingest.run_ingest(spark, str(table), str(tmp_path / "work"))
+    assert ingest.read_landing(spark, str(tmp_path / "work")).count() == 50
+
+
+@pytest.mark.parametrize("wrong", ["missing", "typed"])
+def test_files_of_another_schema_never_land(spark, props_raw, tmp_path, wrong):
+    table, work = str(tmp_path / "table.parquet"), str(tmp_path / "work")
+    rows = props_raw.limit(5)
+    (rows.drop("dom_nomvia") if wrong == "missing" else rows.withColumn("dom_nomvia", F.lit(7))).write.parquet(table)
+    with pytest.raises(Exception, match="dom_nomvia"):
+        ingest.run_ingest(spark, table, work)
+    assert not (tmp_path / "work" / "landing").exists()
