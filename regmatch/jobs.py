@@ -17,16 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regmatch.operators.rows import first_groups
-from regmatch.plans import addresses, billing, recovery, identity, street_model, builders, exports, history, holdings, keyed, network, quality, schema_check, streets
+from regmatch.plans import (
+    addresses,
+    billing,
+    builders,
+    exports,
+    history,
+    holdings,
+    identity,
+    job_spec,
+    keyed,
+    network,
+    notices,
+    periods,
+    quality,
+    recovery,
+    repair,
+    schema_check,
+    street_model,
+    streets,
+    updates,
+)
 from regmatch.plans import prepare as prep
 from regmatch.plans import reconcile as rec
 from regmatch.sources.extracts import read_table
 from regmatch.sources.outputs import RunWriter
 from regmatch.sources.staging import reload_staged, stage_as_text
-from regmatch.sources.workbook import read_workbooks, write_workbooks
+from regmatch.sources.workbook import read_workbooks, workbook_rows, write_workbooks
 from regmatch.sources.workspace import job_dir, shared_dir
-from regmatch.streaming import daily, ingest, matching
-from regmatch.spec import OWNERS, PROPERTIES, PROPERTY_MAP, ROLL, STREETS
+from regmatch.streaming import daily, ingest, matching, status
+from regmatch.spec import LISTING, OWNERS, PROPERTIES, PROPERTY_MAP, ROLL, STREETS, WORKBOOKS, register_spec
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -182,6 +202,64 @@ def roll_address_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.roll_address_mismatch(*_tables(spark, data_dir, ROLL, PROPERTIES))
 
 
+# The roll brought in line --------------------------------------------------
+
+def repaired_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fee entry with the registered unit it bills, wherever that can be told."""
+    roll, props = _tables(spark, data_dir, ROLL, PROPERTIES)
+    prep.check_units(props)
+    return _write_one(spark, "repaired_roll", "lixo", repair.repaired_roll(repair.repaired_entries(roll, props)))
+
+
+def repaired_rights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every owner row with the registered unit it concerns, wherever that can be told."""
+    return _write_one(spark, "repaired_rights", "titulares",
+                      repair.repaired_rights(repair.repaired_owners(*_tables(spark, data_dir, OWNERS, PROPERTIES))))
+
+
+def roll_update_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations that bring the fee roll in line with the registers."""
+    roll, props, owners = _tables(spark, data_dir, ROLL, PROPERTIES, OWNERS)
+    prep.check_units(props)
+    run = RunWriter(spark, job_dir(spark, "roll_update_proposals"))
+    entries = run.write("entries", repair.repaired_entries(roll, props))
+    out = run.write("proposals", updates.roll_update_proposals(updates.reference_status(entries, props, owners)))
+    run.commit()
+    return out
+
+
+def next_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fee roll once every proposed operation is carried out."""
+    roll, props, owners, streets_raw = _tables(spark, data_dir, ROLL, PROPERTIES, OWNERS, STREETS)
+    prep.check_units(props)
+    run = RunWriter(spark, job_dir(spark, "next_roll"))
+    entries = run.write("entries", repair.repaired_entries(roll, props))
+    compared = updates.reference_status(entries, props, owners)
+    out = run.write("roll", updates.next_roll(compared, entries, props, owners, streets_raw))
+    run.commit()
+    return out
+
+
+def unbilled_owner_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The letters about unbilled units, one per holder."""
+    roll, props, owners = _tables(spark, data_dir, ROLL, PROPERTIES, OWNERS)
+    prep.check_units(props)
+    entries, rights = repair.repaired_entries(roll, props), repair.repaired_owners(owners, props)
+    return _write_one(spark, "unbilled_owner_notices", "notices", notices.unbilled_owner_notices(entries, rights, props))
+
+
+def roll_billing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was billed for each reference, and from when to when."""
+    return periods.roll_billing_periods(read_table(spark, data_dir, ROLL))
+
+
+def billing_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered, billed and unbilled units at the end of each month."""
+    props, roll = _tables(spark, data_dir, PROPERTIES, ROLL)
+    prep.check_units(props)
+    return periods.billing_gap_by_month(props, roll)
+
+
 # Holdings ------------------------------------------------------------------
 
 def owners_without_property(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +423,16 @@ def first_groups_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_groups(props, "id_parcela", 3)
 
 
+def owner_groups_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared owner rows of the three smallest parcels."""
+    return first_groups(prep.prepare_owners(read_table(spark, data_dir, OWNERS)), "id_parcela", 3)
+
+
+def roll_groups_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared fee entries of the three smallest references."""
+    return first_groups(prep.prepare_roll(read_table(spark, data_dir, ROLL)), "id_fullref", 3)
+
+
 # Streets -------------------------------------------------------------------
 
 def street_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,8 +559,20 @@ def roll_entries_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily(spark, stream, work)
 
 
+def billing_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing status of every reference, from streams of properties and fee entries."""
+    paths = [f"{data_dir}/{name}.parquet" for name in (PROPERTIES, ROLL)]
+    return status.status_of_tables(spark, *paths, job_dir(spark, "billing_status_stream"))
+
+
 # Workbooks and builders ----------------------------------------------------
 
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the delivered unit listings, one workbook each, as text with its file and sheet row."""
+    books = read_table(spark, data_dir, WORKBOOKS).select(F.col("src_file").alias("path"), "content")
+    return workbook_rows(books, LISTING)
+
+
 def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciliation report written as workbooks and read back as text."""
     report = rec.reconcile(*_raw(spark, data_dir)).report
@@ -490,6 +590,12 @@ STREET_BUILDER = {
 }
 
 
+def run_job_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registers' own job spec, from both tables to the delimited file of units with their holders."""
+    spec = register_spec(data_dir, job_dir(spark, "run_job_spec"))
+    return job_spec.run_job_spec(spark, spec, read_table(spark, data_dir, STREETS))
+
+
 def frame_builder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared properties (with their municipality) after the spec's street-name builder."""
     mapping = (*PROPERTY_MAP, ("dom_codmun", "num_municipio_bien"))

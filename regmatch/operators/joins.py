@@ -30,6 +30,16 @@ def spread_keys(keys: DataFrame) -> DataFrame:
     return keys.withColumn("__part", F.pmod(F.xxhash64(*keys.columns), F.lit(1)))
 
 
+def look_up(df: DataFrame, table: DataFrame, on: str, key: str) -> DataFrame:
+    """``df`` with the other columns of ``table`` (one row per ``key``) where ``on`` equals ``key``, else NULL.
+
+    Rows whose ``on`` is NULL find nothing and are dealt to many tasks.
+    """
+    found = table.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(1))).withColumnRenamed(key, "__found")
+    joined = df.join(found, (F.col(on) == F.col("__found")) & (null_part(df, on) == F.col("__part")), "left")
+    return joined.select(*[F.col(c) for c in df.columns], *[F.col(c) for c in table.columns if c != key])
+
+
 def semi_join(df: DataFrame, keys: DataFrame, key: str, keys_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the non-NULL keys of ``keys``.
 

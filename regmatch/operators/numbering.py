@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows of one group that a task may order, about as many as a spreadsheet holds.
+SHEET_ROWS = 1 << 20
 _LOCAL = "__local_n"
 _OFFSET = "__offset"
 _DUP = "__dup_n"
@@ -63,6 +65,20 @@ def member_number(df: DataFrame, key: str, order_by: Sequence[str], out: str = "
     return joined.select(*[F.col(c) for c in cols], number.alias(out))
 
 
+def slice_large_groups(df: DataFrame, key: str, by: Sequence[str], largest: int = SHEET_ROWS, out: str = "slice") -> DataFrame:
+    """Add ``out``: the struct of ``by`` in rows of groups with more than ``largest`` rows, NULL in all others.
+
+    Work that orders a group can so use ``(key, out)`` in place of ``key``: most
+    groups stay whole, and only what passes between the slices of the few large
+    ones needs another step.  The large keys are broadcast; there is one at
+    most for each ``largest`` rows.
+    """
+    sizes = df.groupBy(F.col(key).alias("__large")).agg(F.count("*").alias("__n"))
+    large = F.broadcast(sizes.where(F.col("__n") > largest).select("__large"))
+    joined = df.join(large, F.col(key) == F.col("__large"), "left")
+    return joined.select(*df.columns, F.when(F.col("__large").isNotNull(), F.struct(*by)).alias(out))
+
+
 def _plain_number(df: DataFrame, key: str, order_by: Sequence[str], out: str, dedupe: bool) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     if dedupe:

@@ -116,7 +116,13 @@ PREPARED_OWNERS_SQL = _prepared_sql("titular_bien_inmueble", OWNER_MAP, "id_parc
 # Prepared fee roll, in SQL.
 PREPARED_ROLL_SQL = _prepared_sql("padron_lixo", ROLL_MAP, "id_fullref", False)
 
-# Every prepared property row of the three smallest parcels, in SQL.
-FIRST_GROUPS_PREVIEW_SQL = f"""WITH pp AS ({PREPARED_PROPERTIES_SQL})
-SELECT * FROM pp WHERE id_parcela IN (
-  SELECT DISTINCT id_parcela FROM pp WHERE id_parcela IS NOT NULL ORDER BY id_parcela LIMIT 3)"""
+
+def _first_groups_sql(prepared: str, key: str) -> str:
+    return f"""WITH p AS ({prepared})
+SELECT * FROM p WHERE {key} IN (SELECT DISTINCT {key} FROM p WHERE {key} IS NOT NULL ORDER BY {key} LIMIT 3)"""
+
+
+# Every prepared property row, owner row or fee entry of the three smallest parcels or references, in SQL.
+FIRST_GROUPS_PREVIEW_SQL = _first_groups_sql(PREPARED_PROPERTIES_SQL, "id_parcela")
+OWNER_GROUPS_PREVIEW_SQL = _first_groups_sql(PREPARED_OWNERS_SQL, "id_parcela")
+ROLL_GROUPS_PREVIEW_SQL = _first_groups_sql(PREPARED_ROLL_SQL, "id_fullref")

@@ -69,6 +69,7 @@ ROLL_MAP: tuple[tuple[str, str], ...] = (
 PROPERTIES = "bien_inmueble"
 OWNERS = "titular_bien_inmueble"
 ROLL = "padron_lixo"
+WORKBOOKS = "libro_inmueble"
 MUNICIPALITIES = "municipio"
 STREETS = "callejero"
 
@@ -107,6 +108,10 @@ UNIT_WIDTH = 4
 AUTO_THRESHOLD = 0.97
 REVIEW_THRESHOLD = 0.90
 
+# Headers of the delivered unit listings, one workbook each.
+LISTING = ("id_parcela", "id_numcargo", "dom_nomvia", "dom_num_1", "dom_codpostal", "superficie", "coeficiente",
+           "num_rexistro", "fecha_alta", "referencia")
+
 # String columns of the raw extracts, in extract order (besides src_file).
 PROPERTY_TEXT = (
     "id_parcela", "id_numcargo", "id_ctrl_1", "id_ctrl_2", "dom_codvia", "dom_siglavia",
@@ -123,3 +128,27 @@ ROLL_TEXT = (
     "CP_SP_OT", "Tipo_Oper_OT", "NOMBRE_CALL_OT", "NUMERO_OT", "ESCALERA_OT", "PLANTA_OT",
     "PUERTA_OT",
 )
+
+
+def _with(mapping: tuple[tuple[str, str], ...], before: str, *more: tuple[str, str]) -> dict[str, dict[str, str]]:
+    """A column map as a job spec writes it, with ``more`` columns ahead of ``before``."""
+    at = [source for source, _ in mapping].index(before)
+    return {source: {"as": target} for source, target in (*mapping[:at], *more, *mapping[at:])}
+
+
+def register_spec(data_dir: str, out_dir: str) -> dict:
+    """The job spec that joins property units with their holders, for ``plans.job_spec``."""
+    key = ["id_parcela", "id_numcargo", "id_ctrl_1", "id_ctrl_2"]
+    return {
+        "datasets": {name: {"dir": data_dir, "pattern": f"{name}.parquet", "key": key} for name in (PROPERTIES, OWNERS)},
+        "columns": {
+            PROPERTIES: _with(PROPERTY_MAP, "dom_bloque", ("dom_codpostal", "cod_postal_bien"), ("dom_codmun", "num_municipio_bien")),
+            OWNERS: {**_with(OWNER_MAP, "dom_bloque", ("dom_codpostal", "cod_postal")), "dom_codmun": {"as": "num_municipio"}},
+        },
+        "join": {"left": PROPERTIES, "right": OWNERS, "how": "left", "on": [GROUP_KEY, UNIT]},
+        "unify_cols": [{"name": "cod_postal_valido", "require_equal": True, "sources": ["cod_postal_bien", "cod_postal"], "else": None}],
+        "builders": {"via_norm": {"using": "replace_names", "apply": "frame", "params": {
+            "cols": ["nombre_bien", "domicilio_actual"], "key_cols": ["num_municipio_bien", "num_municipio"],
+            "prob_auto": AUTO_THRESHOLD, "prob_review": REVIEW_THRESHOLD, "master_dir": "master", "audit_dir": "audit"}}},
+        "output": {"dir": out_dir, "name": "union_padron.csv"},
+    }

@@ -9,21 +9,15 @@ landing table itself, and a replayed batch rewrites the same values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regmatch.functions.dates import utc_day
 from regmatch.functions.text import null_tokens, trim_upper
 from regmatch.plans.sqltext import nt_expr
 from regmatch.spec import ROW_ID
 from regmatch.streaming.landing import append_new, read_if_exists
 
-MICROS_PER_DAY = 86_400_000_000
-
-
-def utc_day(ts: Column) -> Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
-
 
 def day_rows(batch: DataFrame) -> DataFrame:
     """The columns the daily counts need, cleaned."""

@@ -16,10 +16,10 @@ JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               and list(inspect.signature(fn).parameters) == ["spark", "data_dir"])
 
 # Jobs whose work is decoding or encoding workbooks inside tasks (Arrow batches of whole files).
-WORKBOOK_JOBS = {"workbook_export"}
+WORKBOOK_JOBS = {"workbook_export", "workbook_ingest"}
 # Jobs whose only window without a partition runs over a bounded table: the rows
-# left after a top-k limit, or one row per extract file.
-BOUNDED_WINDOW_JOBS = {"top_holders", "top_payers", "sorted_report_export", "file_load_audit"}
+# left after a top-k limit, or one row per extract file or month.
+BOUNDED_WINDOW_JOBS = {"top_holders", "top_payers", "sorted_report_export", "file_load_audit", "billing_gap_by_month"}
 
 
 def _plan(df) -> str:

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from regmatch import jobs
 from regmatch.plans.prepare import prepare_properties
-from regmatch.streaming import daily, ingest, matching
+from regmatch.streaming import daily, ingest, matching, status
 
 from tests.conftest import rows_of
 
@@ -99,3 +100,25 @@ def test_files_of_another_schema_never_land(spark, props_raw, tmp_path, wrong):
     with pytest.raises(Exception, match="dom_nomvia"):
         ingest.run_ingest(spark, table, work)
     assert not (tmp_path / "work" / "landing").exists()
+
+
+def test_billing_status_is_the_same_for_any_order_and_restarts(spark, sf0001, tmp_path):
+    props = spark.read.parquet(f"{sf0001}/bien_inmueble.parquet").select(*ingest.PROPERTY_SCHEMA.fieldNames())
+    roll = spark.read.parquet(f"{sf0001}/padron_lixo.parquet").select(*matching.ROLL_SCHEMA.fieldNames())
+    bad = props.limit(2).withColumn("src_file", F.lit("made up")).withColumn("id_numcargo", F.lit("S/N"))
+    deliveries = [("p", b) for b in _split_by_file(props, 2)] + [("r", b) for b in _split_by_file(roll, 2)]
+    found = []
+    for run, order in enumerate([(0, 1, 2, 3), (3, 1, 0, 2, 3, 0)]):
+        folders = {side: str(tmp_path / f"{side}{run}") for side in "pr"}
+        work = str(tmp_path / f"work{run}")
+        bad.limit(1).write.parquet(f"{folders['p']}/bad")
+        roll.limit(0).write.parquet(f"{folders['r']}/none")
+        for i, at in enumerate(order):
+            side, rows = deliveries[at]
+            _deliver(rows, folders[side], f"d{i}")
+            # Each run is a fresh query that goes on from the same progress.
+            got = status.run_status(spark, _stream(spark, folders["p"], ingest.PROPERTY_SCHEMA), _stream(spark, folders["r"], matching.ROLL_SCHEMA), work)
+        found.append(rows_of(got))
+        assert spark.read.parquet(f"{work}/quarantine").count() == 1
+    assert found[0] == found[1] == rows_of(jobs.billing_status_stream(spark, sf0001))
+    assert {r[3] for r in found[0]} == {"billed", "unbilled", "unknown"}
