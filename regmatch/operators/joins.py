@@ -68,47 +68,32 @@ def positional_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     key is taken from whichever side has it.  Other column names must not
     collide (see ``suffix_collisions``).
 
-    Rows whose first key is NULL are handled apart from the rest, and their
-    other keys are not compared (a group number is NULL with its group).  With
-    ``match_nulls`` every such left row pairs with every such right row
-    (m x n rows), as the full-outer semantics with NULL-safe keys demand.
-    Those pairs are spread over ``null_salt`` tasks: left rows get a
-    random-free salt from their content hash, right rows are copied once
-    per salt.  Keyed rows use a plain equi-join, which hash-partitions on
-    all the keys, so one large group is spread by its second key.
+    With ``match_nulls`` every left row without a first key pairs with every
+    such right row (m x n rows), as the full-outer semantics with NULL-safe keys
+    demand; their other keys are not compared (a group number is NULL with its
+    group).  Those pairs are spread over ``null_salt`` tasks: a left row gets a
+    salt from its content hash, a right row is copied once for each salt that a
+    left row has.  If there is none it stays a single row, and finds nothing.
+    One large group is spread by its second key.
     """
-    first = keys[0]
-    lkeyed, lnull = left.where(F.col(first).isNotNull()), left.where(F.col(first).isNull())
-    rkeyed, rnull = right.where(F.col(first).isNotNull()), right.where(F.col(first).isNull())
-    rvalue_cols = [c for c in right.columns if c not in keys]
-    out_cols = [*left.columns, *rvalue_cols]
-
-    keyed = lkeyed.join(rkeyed, list(keys), "full_outer")
+    first, values = keys[0], [c for c in right.columns if c not in keys]
+    missing = F.col(first).isNull()
     if not match_nulls:
-        nulls = lnull.unionByName(rnull, allowMissingColumns=True)
-        return keyed.select(*out_cols).unionByName(nulls.select(*out_cols))
-
-    # NULL-key rows: pairs of every left and right row, salted across tasks.
-    salts = F.explode(F.sequence(F.lit(0), F.lit(null_salt - 1)))
-    lsalted = lnull.withColumn(_SALT, F.pmod(F.xxhash64(*left.columns), F.lit(null_salt)))
-    rsalted = rnull.select(*[F.col(c) for c in right.columns], salts.alias(_SALT))
-    rvals = rsalted.select(_SALT, *rvalue_cols)
-    pairs = lsalted.join(rvals, _SALT, "inner").select(*out_cols)
-
-    # One-sided NULL-key rows: only when the other side has none at all.  A
-    # side with NULL-key rows covers every salt, so a row is one-sided exactly
-    # when its salt finds no salt of the other side (equi-joins on at most
-    # ``null_salt`` distinct salts).
-    right_salts = rsalted.select(_SALT).distinct()
-    left_salts = lnull.select(salts.alias(_SALT)).distinct()
-    lonly = lsalted.join(right_salts, _SALT, "left_anti").select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rvalue_cols])
-    rown = rnull.withColumn(_SALT, F.pmod(F.xxhash64(*right.columns), F.lit(null_salt)))
-    ronly = rown.join(left_salts, _SALT, "left_anti").select(
-        *[F.col(c) if c in keys else F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns],
-        *rvalue_cols)
-    return keyed.select(*out_cols).unionByName(pairs).unionByName(lonly).unionByName(ronly)
+        keyed = left.where(~missing).join(right.where(~missing), list(keys), "full_outer")
+        rest = left.where(missing).unionByName(right.where(missing), allowMissingColumns=True)
+        return keyed.select(*left.columns, *values).unionByName(rest.select(*left.columns, *values))
+
+    lefts = left.withColumn(_SALT, F.when(missing, F.pmod(F.xxhash64(*left.columns), F.lit(null_salt))))
+    salts = lefts.where(missing).agg(F.collect_set(_SALT).alias("__salts"))  # one row
+    salts = F.broadcast(salts.withColumn("__one", F.pmod(F.size("__salts"), F.lit(1))))
+    salted = right.join(salts, F.pmod(F.hash(*right.columns), F.lit(1)) == F.col("__one"), "left")
+    rights = salted.select(*[F.col(k).alias(f"__right_{k}") for k in keys], *values,
+                           F.explode_outer(F.when(missing, F.col("__salts"))).alias("__right_salt"))
+    same = F.col(first).eqNullSafe(F.col(f"__right_{first}")) & F.col(_SALT).eqNullSafe(F.col("__right_salt"))
+    for k in keys[1:]:
+        same = same & F.when(~missing, F.col(k)).eqNullSafe(F.when(F.col(f"__right_{first}").isNotNull(), F.col(f"__right_{k}")))
+    joined = lefts.join(rights, same, "full_outer")
+    return joined.select(*[F.coalesce(c, f"__right_{c}").alias(c) if c in keys else F.col(c) for c in left.columns], *values)
 
 
 def key_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

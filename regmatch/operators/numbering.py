@@ -3,12 +3,11 @@
 ``member_number`` gives each row of a group its position 1, 2, ... in a
 stated order.  A plain ``row_number()`` window would send every row of a
 group to one task, and a single hot group (one parcel may hold a third of
-all rows) would then sort in one task.  Instead the rows are numbered
-within sub-groups formed by the group key and the leading order column
-(for extracts: the file a row came from, at most one sheet of rows).  A
-per-sub-group count, much smaller than the data, gives each sub-group its
-offset through a running sum, and the offsets are joined back on the same
-keys, so the large side is shuffled only once.
+all rows) would then sort in one task.  So the few groups with more rows than
+a task should order are found first and cut into slices by the leading order
+column (for extracts: the file a row came from, at most one sheet of rows).
+Their slices' sizes give each slice its offset through a running sum; all other
+groups are numbered in one pass and need no offset.
 """
 
 from __future__ import annotations
@@ -21,62 +20,64 @@ from pyspark.sql import functions as F
 #: Rows of one group that a task may order, about as many as a spreadsheet holds.
 SHEET_ROWS = 1 << 20
 _LOCAL = "__local_n"
+_COPY = "__copy"
+_SLICE = "__slice"
 _OFFSET = "__offset"
-_DUP = "__dup_n"
 _SIZE = "__size"
-_KEY = "__group_key"
-_SUB = "__sub_group"
+_LARGE = "__large"
 
 
 def member_number(df: DataFrame, key: str, order_by: Sequence[str], out: str = "miembro",
-                  dedupe: bool = False) -> DataFrame:
+                  dedupe: bool = False, largest: int = SHEET_ROWS) -> DataFrame:
     """Add ``out``: the row's 1-based position in its ``key`` group by ``order_by``.
 
     Rows with a NULL key get a NULL number.  ``order_by`` must order a
     group's rows completely (for extracts ``(src_file, src_row)``); ties
-    would be numbered in an arbitrary order.  The leading order column must
+    would be numbered in an arbitrary order.  The order columns must
     not be NULL in rows with a key.  With ``dedupe``, rows equal
     on ``key`` and every ``order_by`` column are kept once -- one pass does
-    both jobs, since copies of a row fall into the same sub-group.
+    both jobs, since copies of a row follow each other.  ``largest`` is how many
+    rows of a group one task orders.
     """
     if not order_by:
         raise ValueError("member_number needs at least one order column")
-    cols = df.columns
     if len(order_by) == 1:
         return _plain_number(df, key, order_by, out, dedupe)
-    sub, rest = order_by[0], list(order_by[1:])
-    within = Window.partitionBy(key, sub).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
+    sub, place = order_by[0], F.struct(*order_by)
+    large = large_groups(df, key, largest)
+    numbered = slice_groups(df, large, key, (sub,), _SLICE)
+    within = Window.partitionBy(key, _SLICE).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     if dedupe:
-        numbered = df.withColumn(_LOCAL, F.dense_rank().over(within))
-        copies = Window.partitionBy(key, sub, *rest).orderBy(*[F.col(c) for c in rest])
-        numbered = numbered.withColumn(_DUP, F.row_number().over(copies)).where(F.col(_DUP) == 1).drop(_DUP)
+        numbered = numbered.select("*", F.dense_rank().over(within).alias(_LOCAL), F.lag(place).over(within).eqNullSafe(place).alias(_COPY))
+        numbered = numbered.where(~F.col(_COPY))
+        size = F.count_distinct(*order_by[1:])
     else:
-        numbered = df.withColumn(_LOCAL, F.row_number().over(within))
+        numbered = numbered.withColumn(_LOCAL, F.row_number().over(within))
+        size = F.count("*")
 
-    sizes = (numbered.where(F.col(key).isNotNull())
-             .groupBy(key, sub).agg(F.max(_LOCAL).alias(_SIZE)))
-    running = Window.partitionBy(key).orderBy(F.col(sub).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col(key).alias(_KEY), F.col(sub).alias(_SUB),
-                           F.coalesce(F.sum(_SIZE).over(running), F.lit(0)).alias(_OFFSET))
+    sizes = df.join(large, F.col(key) == F.col(_LARGE)).groupBy(_LARGE, F.struct(sub).alias("__s")).agg(size.alias(_SIZE))
+    running = Window.partitionBy(_LARGE).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_LARGE, "__s", F.sum(_SIZE).over(running).alias(_OFFSET))
+    joined = numbered.join(offsets, (F.col(key) == F.col(_LARGE)) & (F.col(_SLICE) == F.col("__s")), "left")
+    number = F.when(F.col(key).isNotNull(), (F.coalesce(_OFFSET, F.lit(0)) + F.col(_LOCAL)).cast("long"))
+    return joined.select(*df.columns, number.alias(out))
 
-    joined = numbered.join(offsets, (F.col(key) == F.col(_KEY)) & (F.col(sub) == F.col(_SUB)), "left")
-    number = F.when(F.col(key).isNotNull(), (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-    return joined.select(*[F.col(c) for c in cols], number.alias(out))
 
+def large_groups(df: DataFrame, key: str, largest: int = SHEET_ROWS) -> DataFrame:
+    """The keys of groups with more than ``largest`` rows, to broadcast: one at most for each ``largest`` rows."""
+    sizes = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_LARGE)).agg(F.count("*").alias(_SIZE))
+    return F.broadcast(sizes.where(F.col(_SIZE) > largest).select(_LARGE))
 
-def slice_large_groups(df: DataFrame, key: str, by: Sequence[str], largest: int = SHEET_ROWS, out: str = "slice") -> DataFrame:
-    """Add ``out``: the struct of ``by`` in rows of groups with more than ``largest`` rows, NULL in all others.
+
+def slice_groups(df: DataFrame, large: DataFrame, key: str, by: Sequence[str], out: str = "slice") -> DataFrame:
+    """Add ``out``: the struct of ``by`` in rows of the ``large`` groups and those without a key, NULL in all others.
 
     Work that orders a group can so use ``(key, out)`` in place of ``key``: most
     groups stay whole, and only what passes between the slices of the few large
-    ones needs another step.  The large keys are broadcast; there is one at
-    most for each ``largest`` rows.
+    ones needs another step.
     """
-    sizes = df.groupBy(F.col(key).alias("__large")).agg(F.count("*").alias("__n"))
-    large = F.broadcast(sizes.where(F.col("__n") > largest).select("__large"))
-    joined = df.join(large, F.col(key) == F.col("__large"), "left")
-    return joined.select(*df.columns, F.when(F.col("__large").isNotNull(), F.struct(*by)).alias(out))
+    joined = df.join(large, F.col(key) == F.col(_LARGE), "left")
+    return joined.select(*df.columns, F.when(F.col(key).isNull() | F.col(_LARGE).isNotNull(), F.struct(*by)).alias(out))
 
 
 def _plain_number(df: DataFrame, key: str, order_by: Sequence[str], out: str, dedupe: bool) -> DataFrame:

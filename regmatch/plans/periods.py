@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regmatch.functions.dates import utc_month
 from regmatch.functions.text import trim_upper
-from regmatch.operators.numbering import SHEET_ROWS, slice_large_groups
+from regmatch.operators.numbering import SHEET_ROWS, large_groups, slice_groups
 from regmatch.plans import sqltext as q
 from regmatch.plans.extracts import PROPERTY_REF, cleaned, property_reference
 from regmatch.spec import PROPERTY_TEXT, ROLL_TEXT
@@ -38,7 +38,7 @@ def roll_billing_periods(roll_raw: DataFrame, largest: int = SHEET_ROWS) -> Data
     state = F.struct(trim_upper("NIF_SP_OT").alias("payer"), _cancels().alias("cancelled"))
     rows = cleaned(roll_raw).where(F.col(REF).isNotNull()).select(
         REF, order.alias("at"), "loaded_at", "src_file", state.alias("state"))
-    rows = slice_large_groups(rows, REF, ("loaded_at", "src_file"), largest)
+    rows = slice_groups(rows, large_groups(rows, REF, largest), REF, ("loaded_at", "src_file"))
 
     # What comes before and after each slice of a large group.
     edges = rows.where("slice is not null").groupBy(REF, "slice").agg(

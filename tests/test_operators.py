@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from regmatch.operators import (
@@ -33,11 +34,12 @@ def _numbering_input(seed=7, n=3000):
     return unique, unique + copies
 
 
-def test_member_number_matches_brute_force(spark):
+@pytest.mark.parametrize("largest", [1, 50, 1 << 20])
+def test_member_number_matches_brute_force(spark, largest):
     unique, delivered = _numbering_input()
     df = spark.createDataFrame(delivered, "k string, src_file string, src_row bigint").repartition(7)
     got = {(r.src_file, r.src_row): r.miembro for r in
-           member_number(df, "k", ["src_file", "src_row"], dedupe=True).collect()}
+           member_number(df, "k", ["src_file", "src_row"], dedupe=True, largest=largest).collect()}
     assert len(got) == len(unique)
     groups = defaultdict(list)
     for k, f, r in unique:
@@ -99,8 +101,6 @@ def test_member_sorted_as_text(spark):
 
 
 def test_select_rename_is_case_sensitive(spark):
-    import pytest
-
     df = spark.createDataFrame([("x",)], "id_parcela string")
     with pytest.raises(MissingColumnsError, match="ID_PARCELA"):
         select_rename(df, [("ID_PARCELA", "p")])
@@ -114,3 +114,4 @@ def test_spread_for_fanout_keeps_rows_and_uses_every_partition(spark):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spread.rdd.getNumPartitions() == n
     assert sorted(r.s for r in spread.collect()) == sorted(r.s for r in df.collect())
+

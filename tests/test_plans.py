@@ -65,3 +65,11 @@ def test_job_plan(spark, sf0001, written_plans, name):
             assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
         if name not in BOUNDED_WINDOW_JOBS:
             assert _global_windows(plan) == 0, "window without a partition"
+
+
+def test_pairing_reads_each_table_a_few_times_only(spark, sf0001):
+    """Numbering reads a table for its rows, its large groups (twice) and their sizes; pairing needs the left side twice."""
+    plan = _plan(jobs.positional_pairing(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("/bien_inmueble.parquet" in line for line in scans) <= 8
+    assert sum("/titular_bien_inmueble.parquet" in line for line in scans) <= 4
