@@ -66,7 +66,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document's toxicity; learns from the labels of four fifths of the documents."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.where("not held_out"), labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -147,20 +147,24 @@ def _toxic_features(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarr
     return (rate > (3 + share) / 4) & (gain > EVIDENCE)
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, sample: int = 8_000) -> ToxicityModel:
     """Learns from ``text`` and ``toxic`` of about ``sample`` different texts, half of them toxic where there are enough.
 
-    Texts are chosen by their hash.  Copies of a text count once for each
+    ``toxic`` is a column of ``docs`` or, by ``doc_id``, of ``labels``.
+    Texts are chosen by their hash, and only those chosen are moved.  Copies of a text count once for each
     label, so that a text of many copies doesn't crowd out the others.
     Rows without a label teach nothing; without any toxic row every text
     scores low.
     """
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
-    key = F.xxhash64("text")
-    n = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count_distinct(key).alias("n")).collect()}
+    texts = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("key", F.xxhash64("text"))
+    marks = texts if labels is None else texts.select("doc_id", "key").join(labels.select("doc_id", "toxic"), "doc_id")
+    marks = marks.select("key", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
+    n = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.count_distinct("key").alias("n")).collect()}
     some = min(n.get(1, 0), sample // 2)
-    part = F.when(F.col("toxic") == 1, some / max(1, n.get(1, 0))).otherwise(min(1.0, (sample - some) / max(1, n.get(0, 0))))
-    chosen = rows.where(F.pmod(key, F.lit(1 << 20)) < part * (1 << 20)).distinct().toPandas().sort_values(["text", "toxic"], ignore_index=True)
+    below = lambda part: F.lit(min((1 << 63) - 1, int(part * (1 << 64)) - (1 << 63)))  # as many hashes as this part of all
+    highest = F.when(F.col("toxic") == 1, below(some / max(1, n.get(1, 0)))).otherwise(below(min(1.0, (sample - some) / max(1, n.get(0, 0)))))
+    few = F.broadcast(marks.where(F.col("key") <= highest).distinct())  # about ``sample`` rows
+    chosen = texts.select("text", "key").join(few, "key").select("text", "toxic").distinct().toPandas().sort_values(["text", "toxic"], ignore_index=True)
     return learn(chosen["text"].tolist(), chosen["toxic"].to_numpy() == 1, n.get(1, 0) / max(1, sum(n.values())))
 
 
