@@ -1,8 +1,9 @@
 """Exact top-k search by BM25 with block-max pruning.
 
-Documents fall into shards of bounded size.  A shard's task builds an
-inverted index of the words that the queries hold, cut into blocks of
-documents, and keeps the highest score a word gives within each block.
+Documents fall into shards of bounded size and cross the network once; the
+queries' words are written to the shared folder, from where every shard's task
+reads them file by file.  It builds an inverted index of the words that a
+file's queries hold, cut into blocks of documents, and keeps the highest score a word gives within each block.
 For a query the sum of these bounds every document of a block, so a block
 is scored only for the queries whose k-th score so far it may beat, blocks
 of high bounds first.  A block meets all these queries at once, common
@@ -12,19 +13,21 @@ documents, so the shards' scores compare and their best k merge exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyarrow import fs, parquet
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmatch.llm.hashing import LOWER, SPACE, StretchHash
 from regmatch.llm.workspace import saved
 from regmatch.session import ship_package
+from regmatch.sources.workspace import job_dir
 
 K1, B = 1.2, 0.75
-#: Documents of a block and of a shard, and queries answered in one task.
+#: Documents of a block and of a shard, and queries answered at a time.
 BLOCK, SHARD, QUERIES = 128, 8_000, 2_000
 #: Words in more than this share of a shard's documents are scored as a matrix.
 COMMON = 0.03
@@ -80,18 +83,19 @@ class QueryWeights:
         return (found + rare)[:, asked] if every else found + rare[:, asked]
 
 
-def best_matches(texts: Iterable[str | None], queries: list[np.ndarray], weights: list[np.ndarray], mean_length: float,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_matches(texts: list[tuple[np.ndarray, np.ndarray]], queries: list[np.ndarray], weights: list[np.ndarray], mean_length: float,
+                 k: int, never: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(query, row, score)`` of the ``k`` best texts for each query, a list of words with their weights.
 
-    Only texts that share a word with the query count; of equal scores the earlier rows win.
+    Texts come as ``WordCounts``.  Only those that share a word with the query
+    count; of equal scores the earlier rows win.  ``never`` pairs queries with
+    rows that don't answer them.
     """
-    count, words = WordCounts(), np.unique(np.concatenate(queries))
-    blocks, held, texts = [], np.zeros(len(words), np.int64), list(texts)
+    words = np.unique(np.concatenate(queries))
+    blocks, held = [], np.zeros(len(words), np.int64)
     for start in range(0, len(texts), BLOCK):
         rows, terms, impacts = [], [], []
-        for i, text in enumerate(texts[start:start + BLOCK]):
-            found, n = count(text)
+        for i, (found, n) in enumerate(texts[start:start + BLOCK]):
             at = np.minimum(np.searchsorted(words, found), len(words) - 1)
             known = words[at] == found
             norm = K1 * (1 - B + B * n.sum() / mean_length)
@@ -118,6 +122,8 @@ def best_matches(texts: Iterable[str | None], queries: list[np.ndarray], weights
             continue
         # Rounded, as equal texts may differ in the last digits.
         found = index.scores(*blocks[b], min(BLOCK, len(texts) - b * BLOCK), asked).round(DIGITS)
+        here = (never[1] // BLOCK == b) & np.isin(never[0], asked)
+        found[never[1][here] - b * BLOCK, np.searchsorted(asked, never[0][here])] = 0
         at, who = np.nonzero((found > 0) & (found >= least[asked]))
         if not len(at):
             continue
@@ -132,6 +138,11 @@ def best_matches(texts: Iterable[str | None], queries: list[np.ndarray], weights
     return query, row, score
 
 
+def _lists(asked) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Words and weights of each query of a file."""
+    return tuple([np.array(values) for values in asked[c].to_pylist()] for c in ("word", "weight"))
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` documents that match each query's text best.
 
@@ -146,7 +157,6 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     queries = queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text")
     total, words = docs.agg(F.count("*"), F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()
     mean_length, shards = max(1.0, (words or 0) / max(1, total)), max(1, -(-total // SHARD))
-    blocks = max(1, -(-queries.count() // QUERIES))
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = WordCounts()
@@ -162,24 +172,28 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     held = docs.mapInPandas(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     asked = queries.mapInPandas(split, "query_id long, word array<long>").select("query_id", F.explode("word").alias("word"))
     weight = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = saved(asked.join(held, "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", weight.alias("weight")))).alias("words"))
-                  .select("query_id", "words.word", "words.weight"), "search-queries")
-
-    def answer(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if len(rows) and len(asked):
-            rows = rows.sort_values("doc_id", ignore_index=True)
-            ids = rows["doc_id"].to_numpy()
-            query, row, score = best_matches(rows["text"], asked["word"].tolist(), asked["weight"].tolist(), mean_length, k + 1)
-            found = pd.DataFrame({"query_id": asked["query_id"].to_numpy()[query], "doc_id": ids[row], "score": score})
-            return found[found["query_id"] != found["doc_id"]]
-        return pd.DataFrame(columns=["query_id", "doc_id", "score"])
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn("block", every(blocks))
-    dealt = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards))
-    found = sharded.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block")).applyInPandas(
-        answer, "query_id long, doc_id long, score double")
+    asked = asked.join(held, "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", weight.alias("weight")))).alias("words"))
+    folder = job_dir(spark, "search-queries")
+    asked.select("query_id", "words.word", "words.weight").write.option("maxRecordsPerFile", QUERIES).parquet(folder)
+    files = spark.read.schema("query_id long").parquet(folder).inputFiles()
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, count = rows.sort_values("doc_id", ignore_index=True), WordCounts()
+        ids, texts = rows["doc_id"].to_numpy(np.int64), [count(text) for text in rows["text"]]
+        found = [pd.DataFrame({"query_id": [], "doc_id": [], "score": []})]
+        for file in files:
+            store, path = fs.FileSystem.from_uri(file)
+            asked = parquet.read_table(path, filesystem=store)
+            if not len(asked):
+                continue
+            asking = asked["query_id"].to_numpy()
+            first, last = np.searchsorted(ids, asking), np.searchsorted(ids, asking, "right")
+            own = np.repeat(np.arange(len(asking)), last - first), _ranges(first, last)
+            query, row, score = best_matches(texts, *_lists(asked), mean_length, k, own)
+            found.append(pd.DataFrame({"query_id": asking[query], "doc_id": ids[row], "score": score}))
+        return pd.concat(found).astype({"query_id": "int64", "doc_id": "int64"})
+
+    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    found = sharded.groupBy("shard").applyInPandas(answer, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -241,3 +241,16 @@ def test_empty_tables(spark, docs):
                   mixing.mix_sources(none), toxicity.score_toxicity(none, calm), near_duplicates.near_duplicate_groups(none),
                   line_index.drop_repeated_lines(none, index), repeated_passages.cut_repeated(none)):
         assert found.count() == 0
+
+
+def test_search_leaves_out_all_rows_of_the_querys_own_id(spark):
+    docs = spark.createDataFrame([(7, "red fox")] * 4 + [(8, "red dog"), (9, "fox"), (10, "cat")], "doc_id long, text string")
+    found = search.search(docs, docs.where("doc_id = 7").limit(1).withColumnRenamed("doc_id", "query_id"), k=3).collect()
+    assert sorted(r.doc_id for r in found) == [8, 9]
+
+
+def test_toxic_labels_may_come_from_a_table_of_their_own(spark):
+    # made-up texts, in which "grumblo" stands for a toxic word
+    docs = spark.createDataFrame([(i, f"w{i} {'grumblo' if i % 3 == 0 else 'calm'} w{i % 7}") for i in range(300)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 3 = 0, 1, 0) as toxic").where("doc_id % 10 <> 0")
+    assert toxicity.fit_toxicity(docs, labels) == toxicity.fit_toxicity(docs.join(labels, "doc_id"))
