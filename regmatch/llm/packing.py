@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regmatch.llm.tokens import WordEncoder
+from regmatch.llm.tokens import word_encoder
 from regmatch.llm.workspace import saved
 from regmatch.session import ship_package
 
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     end, width = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from struct import pack
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
-#: After so many new words (about 200 bytes each) an encoder forgets those not seen since the last time.
-WORDS_KEPT = 250_000
+#: After so many new words (about 200 bytes each) an encoder forgets those not seen since the last time; it holds twice as many at most.
+WORDS_KEPT = 800_000
 WORDS_HELD = 200_000
 #: Byte-level vocabularies spell a byte as the character of that number or, if that doesn't print, as 256, 257, ...
 _HIDDEN = [*range(33), *range(127, 161), 173]
@@ -75,5 +76,11 @@ class WordEncoder:
             known[word] = pack(f"<{len(found.ids)}I", *found.ids)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder for a tokenizer file: tasks that follow each other share the words it knows."""
+    return WordEncoder(path)
+
+
 def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ") if any(mark in text for mark in SEPARATORS) else text.split()
