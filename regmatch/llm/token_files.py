@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regmatch.llm.tokens import WordEncoder
+from regmatch.llm.tokens import word_encoder
 from regmatch.llm.workspace import saved
 from regmatch.session import ship_package
 from regmatch.sources.workspace import job_dir
@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
-        encoder, total, writer = WordEncoder(tokenizer), 0, None
+        encoder, total, writer = word_encoder(tokenizer), 0, None
         name = f"ids-{number:06d}-{uuid.uuid4().hex}.pfor"
         for batch in batches:
             if writer is None:
