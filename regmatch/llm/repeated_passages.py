@@ -24,13 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmatch.llm.hashing import StretchHash
 from regmatch.session import ship_package
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 24
 STARTS = LENGTH - GRAM + 1  # places of an anchor in a string
 BEFORE = STARTS - 1
 WIDTH = BEFORE + LENGTH
@@ -48,7 +49,7 @@ def anchors(data: np.ndarray) -> np.ndarray:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64)
     h = _GRAM_HASH[data]
-    for step, factor in ((1, 0x9E3779B1), (2, 0x85EBCA77), (4, 0xC2B2AE3D), (8, 0x27D4EB2F)):
+    for step, factor in ((1, 0x9E3779B1), (2, 0x85EBCA77), (4, 0xC2B2AE3D), (8, 0x27D4EB2F), (8, 0x165667B1)):
         h = h[:-step] * np.uint32(factor) + h[step:]
     h ^= h >> np.uint32(15)
     h *= np.uint32(0x2C1B3C6D)
@@ -200,15 +201,14 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # pandas would round large ids beside a null, so rows without an id carry the smallest one and a mark.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).min)).alias("doc_id"),
+                       F.col("doc_id").isNull().alias("unnamed"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, parts = max(1, -(-size // BUCKET)), 1 << min(BITS - 3, max(3, int(size // (8 << 20)).bit_length()))
     part_bits = parts.bit_length() - 1
     shift = np.uint64(64 - part_bits)
 
-    def rank(ids: pd.Series) -> np.ndarray:
-        return ids.fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
-
     def by_part(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
         part = (keys >> shift).astype(np.int64)  # keys ascend
         starts = _runs(part)
@@ -217,7 +217,7 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         find = Contexts()
         for batch in batches:
-            ids = rank(batch["doc_id"])
+            ids = batch["doc_id"].to_numpy()
             for first, data, borders in slices(batch["text"].tolist()):
                 _, text, h, _, _ = find.find(data, borders)
                 order = np.lexsort([ids[first + text], h])
@@ -254,7 +254,7 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
             yield first, data, borders, (at, text, h, start, end, find.keys(at, start, end))
 
     def send(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, found = rank(rows["doc_id"]), []
+        ids, found, press = rows["doc_id"].to_numpy(), [], zstandard.ZstdCompressor()
         for first, data, _, (at, text, h, start, end, keys) in occurrences(rows):
             order = np.lexsort([ids[first + text], keys])
             order = order[_runs(keys[order])]  # the smallest document of each context
@@ -271,11 +271,11 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
         packed = np.zeros(len(order), CONTEXT)
         for name, value in zip(CONTEXT.names, (h, keys, doc, left, right, around)):
             packed[name] = value[order]
-        return pd.DataFrame([(part, key[0], packed[at].tobytes()) for part, at in by_part(packed["anchor"])],
+        return pd.DataFrame([(part, key[0], press.compress(packed[at].tobytes())) for part, at in by_part(packed["anchor"])],
                             columns=["part", "bucket", "contexts"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        blobs = [np.frombuffer(x, CONTEXT) for x in rows["contexts"]]
+        blobs = [np.frombuffer(zstandard.decompress(x), CONTEXT) for x in rows["contexts"]]
         bucket = np.repeat(rows["bucket"].to_numpy(), [len(x) for x in blobs])
         found = np.concatenate(blobs)
         order = np.lexsort([found["doc"], found["key"], found["anchor"]])
@@ -301,7 +301,7 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
                              for a, b in zip(starts, [*starts[1:], len(hit)])], columns=["bucket", "keys", "masks"])
 
     def cut(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        ids, out = rank(rows["doc_id"]), []
+        ids, out = rows["doc_id"].to_numpy(), []
         known, masks = (np.frombuffer(b"".join(told[c]), np.uint64) for c in ("keys", "masks"))
         order = np.argsort(known)
         known, masks = np.append(known[order], np.uint64(0)), np.append(masks[order], np.uint64(0))
@@ -325,14 +325,15 @@ def cut_repeated(docs: DataFrame) -> DataFrame:
             for i, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
                 lost = gone[a:b]
                 out.append((b - a, int(lost.sum()), int((lost & ~np.concatenate([[False], lost[:-1]])).sum()), data[a:b][~lost].tobytes()))
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=rows["doc_id"].astype("Int64").to_numpy())[
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]]
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(
+            doc_id=ids, unnamed=rows["unnamed"].to_numpy())
 
     bucketed = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
     contexts = bucketed.groupBy("bucket").applyInPandas(send, "part int, bucket int, contexts binary")
     told = contexts.groupBy("part").applyInPandas(compare, "bucket int, keys binary, masks binary")
-    return bucketed.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = bucketed.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInPandas(
+        cut, "n_bytes long, n_removed long, n_spans long, kept binary, doc_id long, unnamed boolean")
+    return found.select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 CONTEXT = np.dtype([("anchor", np.uint64), ("key", np.uint64), ("doc", np.int64), ("left", np.uint8), ("right", np.uint8),
