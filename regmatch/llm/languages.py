@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmatch.llm.hashing import LOWER
+from regmatch.llm.workspace import columns_but
 from regmatch.session import ship_package
 
 BINS = 1 << 15
@@ -27,6 +28,8 @@ LETTER = re.compile(r"[^\W\d_]")
 #: Each byte of a letter as it is, in lower case; all other ASCII as a space.
 LETTERS = np.array([b if b > 127 or 97 <= b <= 122 else 32 for b in LOWER], np.uint32)
 ROUNDS, SETTLED = 20, 1e-3
+#: A text is in no known language if even trigrams explain it better than the languages do by so much log-likelihood.
+FOREIGN = 20.0
 #: Added to a language's count of every trigram.
 SMOOTHING = 0.05
 
@@ -87,6 +90,18 @@ def mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, fl
     return shares, float(counts @ np.log(likelihoods @ shares))
 
 
+def has_letter(text: str | None) -> bool:
+    """True for a letter of any script; signs such as a half or a superscript two are none."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text or ""))
+
+
+def is_known(text: str, model: LanguageModel) -> bool:
+    """False if the best mixture of all languages explains the text clearly worse than trigrams of equal frequency."""
+    bins, counts = trigrams(text)
+    _, explained = mixture(model.likelihoods[bins].astype(np.float64), counts)
+    return explained + counts.sum() * np.log(BINS) > -FOREIGN
+
+
 def languages_of(text: str, model: LanguageModel) -> list[tuple[str, float]]:
     """The text's languages with their shares, largest first."""
     bins, counts = trigrams(text)
@@ -102,22 +117,29 @@ def languages_of(text: str, model: LanguageModel) -> list[tuple[str, float]]:
     return sorted(((model.names[i], float(s)) for i, s in zip(order, found)), key=lambda x: -x[1])
 
 
-def with_letters(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` has a letter of any script."""
+def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is in languages of the model, mixed or not.
+
+    Null texts and those without a letter go, as do texts in other
+    languages and noise.  Very short texts tell too little to be sent away.
+    With a model that learned nothing every text with a letter stays.
+    """
     ship_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
-    def has_letter(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(text and LETTER.search(text)) for text in texts])
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([has_letter(text) and (not sent.value.names or is_known(text, sent.value)) for text in texts], dtype=bool)
 
-    return docs.where(has_letter("text"))
+    return docs.where(known("text"))
 
 
 def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its share, 0 to 1) and ``shares``, all languages found.
 
     A text that is null or has no letter is ``und`` with score 0.  With a
-    model that learned nothing every text is.
+    model that learned nothing every text is.  Columns of ``docs`` that have
+    these names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -127,8 +149,8 @@ def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.Series:
         known = sent.value
         return pd.Series([[{"lang": lang, "share": share} for lang, share in languages_of(text, known)]
-                          if known.names and text and LETTER.search(text) else [] for text in texts])
+                          if known.names and has_letter(text) else [] for text in texts])
 
-    return (docs.withColumn("shares", predict("text"))
+    return (docs.select(*columns_but(docs, "shares", "lang_pred", "score"), predict("text").alias("shares"))
             .withColumn("lang_pred", F.coalesce(F.try_element_at("shares", F.lit(1))["lang"], F.lit("und")))
             .withColumn("score", F.coalesce(F.try_element_at("shares", F.lit(1))["share"], F.lit(0.0))))

@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regmatch.llm.hashing import mixed
-from regmatch.llm.workspace import saved
+from regmatch.llm.workspace import columns_but, saved
 from regmatch.session import ship_package
 
 WHITE = b" \t\n\x0b\x0c\r"
 SLOTS = 4
 #: Filters of up to so many bytes are sent to the tasks that read documents; beyond, all lines are looked up.
 SENT_BYTES = 64 << 20
+#: Text of so many bytes, at most, has its repeated lines in one shard.
+SHARD_BYTES = 64 << 20
 
 
 class CuckooFilter:
@@ -164,8 +166,14 @@ def document_lines(docs: DataFrame, shards: int, least: int, filters: Broadcast
             .mapInPandas(lines, "shard int, key long, check long, doc_id long"))
 
 
-def build_index(docs: DataFrame, shards: int = 64, least: int = 10) -> LineIndex:
-    """The index of ``docs``; lines of fewer than ``least`` characters are never repeated ones."""
+def build_index(docs: DataFrame, shards: int | None = None, least: int = 10) -> LineIndex:
+    """The index of ``docs``; lines of fewer than ``least`` characters are never repeated ones.
+
+    Unless given, the number of shards follows the text's size, so that a
+    shard's lines fit a task; it also has to do for documents added later.
+    """
+    if shards is None:
+        shards = max(64, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
     return _indexed(document_lines(docs, shards, least), None, shards, least)
 
 
@@ -213,12 +221,14 @@ def _moved(moves: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": moves["shard"][:1], "filter": [found.data()]})
 
 
-def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, index: LineIndex, counted: bool = True) -> DataFrame:
     """``docs`` with ``text`` less the lines that a document of a smaller id holds, and ``n_lines, n_dropped``.
 
     ``n_lines`` counts lines before dropping; a null or empty text is one
     empty line and stays as it is.  Rows without an id stay whole.  Rows
-    that share an id are one document.
+    that share an id are one document.  Columns of ``docs`` named like the
+    two counts are replaced; without ``counted`` there are no counts and
+    all columns stay.
     """
     size = index.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
     filters = (docs.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["filter"]) for r in index.filters.collect()})
@@ -226,8 +236,9 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     held = document_lines(docs, index.shards, index.least, filters)
     drop = (held.join(index.counts.where("n_docs > 1"), ["shard", "key", "check"]).where("doc_id > first_doc")
             .groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("key", "check")).alias("__drop")))
-    least, names = index.least, docs.columns
-    schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    least, names = index.least, columns_but(docs, "n_lines", "n_dropped") if counted else docs.columns
+    counts = [T.StructField(name, T.LongType()) for name in ("n_lines", "n_dropped")] if counted else []
+    schema = T.StructType([*(docs.schema[name] for name in names), *counts])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,6 +253,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
                 texts.append(text)
                 n_dropped.append(n_lines[-1] - len(lines))
             kept = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(n_lines), pa.array(n_dropped)], names=schema.names)
+            numbers = [pa.array(n, pa.int64()) for n in (n_lines, n_dropped)] if counted else []
+            yield pa.RecordBatch.from_arrays([*kept, *numbers], names=schema.names)
 
     return docs.join(drop, F.col("doc_id") == F.col("__doc"), "left").drop("__doc").mapInArrow(cut, schema)

@@ -149,6 +149,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Documents of no words or outside the budget go.
     """
     rows = numbered(docs, "documents-to-mix")
-    copies = mix_sources(rows, also=["__row"], **settings).where("copies > 0").select("__row", "copies")
-    return (rows.join(copies, "__row").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .drop("copies", "__row"))
+    copies = mix_sources(rows, also=["__row"], **settings).where("copies > 0").select("__row", F.col("copies").alias("__copies"))
+    return (rows.join(copies, "__row").withColumn("__copies", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+            .drop("__copies", "__row"))

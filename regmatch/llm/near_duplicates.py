@@ -21,6 +21,7 @@ a row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,8 @@ from regmatch.operators.components import connected_components
 from regmatch.session import ship_package
 from regmatch.sources.workspace import job_dir
 
-BANDS, ROWS = 32, 8
+#: Share of the pairs right at the threshold that no band may propose, and the most bands to take for it.
+MISSED, MOST_BANDS = 1e-4, 160
 #: Documents of a family that are compared with each other in one task.
 BLOCK = 256
 
@@ -58,6 +60,22 @@ class Shingler:
         return np.unique(total)
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """``(bands, rows)``: bands that miss at most ``MISSED`` of the pairs ``percent`` hundredths alike.
+
+    Such a pair agrees in all rows of a band by chance ``likeness ** rows``.
+    More rows propose fewer pairs in vain, so as many are taken as
+    ``MOST_BANDS`` allow, up to eight; with two, any number of bands will do.
+    """
+    if percent >= 100:
+        return 1, 8
+    for rows in (8, 6, 4, 2):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-max(percent, 1) ** rows / 100 ** rows))
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
 def signature(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     """Minimum and maximum of the shingles under each permutation."""
     if len(shingles) > 1 << 12:  # very long texts piece by piece
@@ -69,31 +87,39 @@ def signature(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
 
 
 def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
-    """One 64-bit key for each band of a signature."""
+    """One 64-bit key for each band of a signature.
+
+    A band never takes both values of a permutation: in small sets they
+    depend on each other, and two sets would agree less often than they are alike.
+    """
+    half = len(values) // 2
+    values = np.concatenate([values[:half], np.roll(values[half:], 1)])
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for column in values.reshape(-1, bands).astype(np.uint64):
         keys = mixed(keys + column)
     return keys.view(np.int64)
 
 
-def signed_documents(docs: DataFrame, words: int = 5) -> DataFrame:
+def signed_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """``doc_id, n_shingles, digest, bands``: equal sets have equal digests; no bands for an empty set."""
     ship_package(docs.sparkSession)
+    bands, height = banding(percent)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
-        permutations = (mixed(np.arange(1, BANDS * ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+        permutations = (mixed(np.arange(1, bands * height // 2 + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 s = shingler(text)
-                keys = band_keys(signature(s, permutations), BANDS) if len(s) else None
+                keys = band_keys(signature(s, permutations), bands) if len(s) else None
                 digest = int((np.bitwise_xor.reduce(s) ^ mixed(s.sum(keepdims=True))[0]).view(np.int64)) if len(s) else None
                 rows.append((doc_id, len(s), digest, keys))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands"]).astype({"doc_id": "Int64", "digest": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands"]).astype({"digest": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, digest long, bands array<long>")
+    # Ids travel as text, since pandas would round large ones beside a null.
+    return docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text").mapInPandas(
+        sign, "doc_id string, n_shingles long, digest long, bands array<long>").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def links_between(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -137,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     shingles, or to none (a null ``component_id``).
     """
     spark = docs.sparkSession
-    signed = saved(signed_documents(docs, words), "signatures")
+    signed = saved(signed_documents(docs, percent, words), "signatures")
     # One representative per shingle set; equal sets have equal bands, so any row's will do.
     classes = saved(signed.where("digest is not null").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.min("bands").alias("bands")).where("node is not null"), "shingle-classes")

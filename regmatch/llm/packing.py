@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regmatch.llm.tokens import word_encoder
-from regmatch.llm.workspace import saved
+from regmatch.llm.workspace import columns_but, saved
 from regmatch.session import ship_package
 
 
@@ -62,22 +63,24 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece of ``length`` 1..capacity lies.
 
     Full pieces take a sequence each.  Sequences are filled from offset 0
-    without gaps; their ids are unique, not consecutive.  Needs columns
-    ``doc_id`` and ``length``; other columns are kept.  An empty table
-    gives an empty one.  The table is read twice: write it first if it is
+    without gaps; their ids are unique, not consecutive.  Needs a column
+    ``length``; others are kept, but for those named like the two new ones,
+    which are replaced.  An empty table gives an empty one.  The table is read twice: write it first if it is
     dear to compute.
     """
     shards = max(1, -(-pieces.count() // shard_pieces))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
+    names = columns_but(pieces, "sequence_id", "offset")
+    schema = T.StructType([*(pieces.schema[name] for name in names), T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    shard = F.pmod(F.xxhash64(*[F.col(c) for c in pieces.columns]), F.lit(shards))
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values([c for c in rows if c != "shard"], kind="stable", ignore_index=True)
-        sequence, offset = best_fit_rounds(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=sequence * shards + key[0], offset=offset)[schema.names]
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("__order", "ascending"), ("length", "ascending")])  # so that reruns agree
+        sequence, offset = best_fit_rounds(rows["length"].to_numpy().astype(np.int64), capacity)
+        placed = rows.select(names).append_column("sequence_id", pa.array(sequence * shards + key[0].as_py()))
+        return placed.append_column("offset", pa.array(offset))
 
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(place, schema)
+    ordered = pieces.select(*names, F.xxhash64(*names).alias("__order"))
+    return ordered.withColumn("__shard", F.pmod("__order", F.lit(shards))).groupBy("__shard").applyInArrow(place, schema)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -104,8 +107,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    # Ids travel as text, since pandas would round large ones beside a null.
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(cut, schema)
+            .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
 def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:

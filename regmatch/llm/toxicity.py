@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regmatch.llm.workspace import columns_but
 from regmatch.session import ship_package
 
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -73,8 +74,8 @@ def _logit(p: np.ndarray) -> np.ndarray:
 def marginals(odds: np.ndarray, lengths: np.ndarray, after_clean: float, after_toxic: float) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability to be toxic, and to be toxic together with the word before it.
 
-    ``odds`` holds the log-odds of the words of all lines in a row.  One
-    step handles the same position of every line that is long enough.
+    ``odds`` holds the log-odds of the words of all lines in a row.  A line
+    begins as after a clean word.  One step handles the same position of every line that is long enough.
     """
     order = np.argsort(-lengths, kind="stable")
     starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
@@ -261,6 +262,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``spans``, the offending character ranges of ``text``.
 
     Null and empty texts have the score of a text without toxic words.
+    Columns of ``docs`` that have these names are replaced.
     """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -275,4 +277,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             spans = [toxic_spans(text, odds) if text and at > np.log(0.5) else [] for text, at in zip(texts, x)]
             yield pd.DataFrame({"score": _logit(slope * x + shift), "spans": spans})
 
-    return docs.withColumn("found", score("text")).select(*docs.columns, "found.score", "found.spans")
+    kept = columns_but(docs, "score", "spans")
+    return docs.select(*kept, score("text").alias("__found")).select(*kept, "__found.score", "__found.spans")

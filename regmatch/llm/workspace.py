@@ -19,6 +19,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def columns_but(df: DataFrame, *names: str) -> list[str]:
+    """The columns of ``df`` without ``names``, in any case."""
+    return [c for c in df.columns if c.lower() not in names]
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df``, saved, with a number in ``__row`` that no other row has."""
     return saved(df.withColumn("__row", F.monotonically_increasing_id()), name)
