@@ -17,20 +17,16 @@ from regmatch.llm.workspace import numbered, saved
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents without any text in a language; labels found in ``docs`` teach the model.
+    """Rejects documents that no mixture of known languages explains; labels found in ``docs`` teach the model.
 
     Without any label, only documents without a letter go.
     """
-    model = languages.fit_languages(docs)
-    if not model.names:
-        return languages.with_letters(docs)
-    found = languages.document_languages(docs, model)
-    return found.where("lang_pred != 'und'").select(*docs.columns)
+    return languages.in_known_languages(docs, languages.fit_languages(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps a repeated line only in its first document; ``n_chars`` follows the text."""
-    kept = line_index.drop_repeated_lines(docs, line_index.build_index(docs)).select(*docs.columns)
+    kept = line_index.drop_repeated_lines(docs, line_index.build_index(docs), counted=False)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
