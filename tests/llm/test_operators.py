@@ -56,6 +56,26 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert sorted(len(r.ids) // 4 for r in sequences) == sorted(ends.values())
 
 
+@pytest.mark.parametrize("lengths", [[], [256], [1] * 1000, [100] * 7, [*range(1, 257)] * 3, [200, 56, 128, 128, 3]])
+def test_packing_wastes_little_whatever_the_shards(spark, lengths):
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
+    gaps = []  # plain best fit, longest piece first
+    for length in sorted(lengths, reverse=True):
+        gap = min((g for g in gaps if g >= length), default=256)
+        if gap in gaps:
+            gaps.remove(gap)
+        gaps.append(gap - length)
+    for shard_pieces in (40, 10_000):
+        rows = packing.pack(pieces, 256, shard_pieces).collect()
+        assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+        ends = Counter()
+        for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+            assert r.offset == ends[r.sequence_id]
+            ends[r.sequence_id] += r.length
+        assert max(ends.values(), default=0) <= 256
+        assert len(ends) <= 1.01 * len(gaps)
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(1)
     for ids in ([], [7], [2**32 - 1, 0], rng.integers(0, 50, 5000), np.append(rng.integers(9, 99, 999), 2**31)):
