@@ -9,14 +9,18 @@ length.  Bands of the signature propose documents to compare:
    representative stands for from here on;
 2. representatives that share a band, directly or through others, form a
    family;
-3. a family is sorted by set size and cut into blocks; block pairs are
+3. the members of a large family are compared with a few of them, its
+   pivots; the largest group this finds is settled;
+4. a family is sorted by set size and cut into blocks; block pairs are
    compared in tasks of their own, on full sets, and give back only links
    that join groups not yet joined within the pair;
-4. the links' connected components are the groups of near duplicates.
+5. the links' connected components are the groups of near duplicates.
 
-Blocks whose set sizes differ too much to hold a link are never paired, so
-a large family is spread over many tasks and no pair of documents is ever
-a row.
+Two settled blocks are never paired, as their documents are in one group
+already, nor are blocks whose set sizes differ too much to hold a link.  So
+a large family of copies costs little more than one comparison with its
+pivots, it is spread over many tasks, and no pair of documents is ever a
+row.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ from regmatch.sources.workspace import job_dir
 MISSED, MOST_BANDS = 1e-4, 160
 #: Documents of a family that are compared with each other in one task.
 BLOCK = 256
+#: Pivots of a large family, at most, for each class of set sizes.
+PIVOTS = 16
 
 
 class Shingler:
@@ -170,45 +176,91 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     shared = classes.select("node", F.explode("bands").alias("link")).distinct()
     families = connected_components(spark, classes.select("node").distinct(), shared, job_dir(spark, "families"))
     sizes = families.groupBy("label").agg(F.count("*").alias("members")).where("members > 1")
-    members = families.join(sizes, "label").join(classes.select("node", "n_shingles"), "node")
-    links = saved(_confirmed(docs, _blocks(members, percent), percent, words), "near-duplicate-links")
-    both = links.withColumn("link", F.xxhash64("a", "b"))
-    edges = both.select(F.col("a").alias("node"), "link").unionByName(both.select(F.col("b").alias("node"), "link"))
-    found = connected_components(spark, classes.select("node").distinct(), edges, job_dir(spark, "near-duplicates"))
+    members = saved(_sized(families.join(sizes, "label").join(classes.select("node", "n_shingles"), "node"), percent), "family-members")
+    near = saved(_confirmed(docs, _pivot_blocks(members), percent, words), "pivot-links")
+    large = members.where(F.col("members") > BLOCK)
+    settled = _largest(large, _linked(large.select("node"), near, "pivot-groups"))
+    rest = saved(_confirmed(docs, _blocks(members, settled), percent, words), "near-duplicate-links")
+    found = _linked(classes.select("node").distinct(), near.unionByName(rest), "near-duplicates")
     labelled = classes.select("digest", F.col("n_shingles").alias("n"), "node").join(found, "node")
     return (signed.join(labelled, (F.col("n_shingles") == F.col("n")) & signed["digest"].eqNullSafe(labelled["digest"]), "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
 
 
-def _blocks(members: DataFrame, percent: int) -> DataFrame:
-    """``node, pair, side``: each family member in every pair of blocks that may hold links of it.
+def _linked(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``node, label``: the connected components of ``nodes`` over links ``a, b``."""
+    both = links.withColumn("link", F.xxhash64("a", "b"))
+    edges = both.select(F.col("a").alias("node"), "link").unionByName(both.select(F.col("b").alias("node"), "link"))
+    return connected_components(nodes.sparkSession, nodes, edges, job_dir(nodes.sparkSession, name))
+
+
+def _sized(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with ``at``, a class of set sizes; a link never crosses more than one class border.
 
-    A small family is one block.  In a large one, documents fall into
-    classes of set size, each cut into blocks by a hash; a link never
-    crosses more than one class border, so a block meets those of its own
-    and of the next class.
+    A small family is one class.
     """
-    step = -np.log(percent / 100)
+    step = -np.log(min(percent, 99) / 100)
     size_class = F.when(F.col("members") > BLOCK, F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(step)))
-    rows = members.withColumn("at", F.coalesce(size_class, F.lit(0)).cast("int"))
-    counts = rows.groupBy("label", "at").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("parts"))
-    by_family = counts.groupBy("label").agg(F.map_from_entries(F.collect_list(F.struct("at", "parts"))).alias("parts"))
-    rows = rows.join(by_family, "label")
-    own = F.pmod(F.xxhash64("node"), F.element_at("parts", F.col("at"))).cast("int")
-    rows = rows.withColumn("own", own)
+    return members.withColumn("at", F.coalesce(size_class, F.lit(0)).cast("int"))
 
-    def of(at: Column) -> Column:
-        n = F.coalesce(F.element_at("parts", at), F.lit(0))
-        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
-    def pair(at: Column, low: Column, next_at: Column, high: Column, side: Column) -> Column:
-        return F.struct(F.struct("label", at.alias("at"), low.alias("low"), next_at.alias("next"), high.alias("high")).alias("pair"),
-                        side.cast("int").alias("side"))
+def _pair(at: Column, low: Column, next_at: Column, high: Column, side: Column) -> Column:
+    """Place ``side`` of a pair of blocks: number ``low`` of class ``at`` and number ``high`` of class ``next_at``."""
+    return F.struct(F.struct("label", at.alias("at"), low.alias("low"), next_at.alias("next"), high.alias("high")).alias("pair"),
+                    side.cast("int").alias("side"))
+
+
+def _pivot_blocks(members: DataFrame) -> DataFrame:
+    """``node, pair, side``: the blocks of large families, each with the pivots of its own class and the one below."""
+    large = members.where(F.col("members") > BLOCK)
+    parts = large.groupBy("label", "at").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("parts"))
+    slot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.lit(PIVOTS))
+    pivots = large.groupBy("label", "at", slot.alias("slot")).agg(F.min("node").alias("node"))
+    near = pivots.withColumn("at", F.explode(F.array(F.col("at"), F.col("at") + 1))).join(parts, ["label", "at"])
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    at, no_block = F.col("at"), F.lit(-1)
+    blocks = large.join(parts, ["label", "at"]).select("node", _pair(at, own, at, no_block, F.lit(0)).alias("in"))
+    beside = near.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "node", _pair(at, F.col("part"), at, no_block, F.lit(1)).alias("in"))
+    return blocks.unionByName(beside).select("node", "in.pair", "in.side")
+
+
+def _largest(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node``: the members of each family's largest group."""
+    grouped = members.select("node", "label").join(groups.select("node", F.col("label").alias("group")), "node")
+    sizes = grouped.groupBy("label", "group").agg(F.count("*").alias("n"))
+    return grouped.join(sizes.groupBy("label").agg(F.max_by("group", F.struct("n", "group")).alias("group")), ["label", "group"]).select("node")
+
+
+def _blocks(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """``node, pair, side``: each family member in every pair of blocks that may hold new links of it.
+
+    Each class of a family is cut into blocks by a hash, the ``settled``
+    members first, then the others.  A block meets those of its own and of
+    the next class, but no settled block meets another one.
+    """
+    rows = members.join(settled.withColumn("settled", F.lit(True)), "node", "left").withColumn("settled", F.col("settled").isNotNull())
+
+    def blocks_of(rows: Column) -> Column:
+        return F.ceil(F.count_if(rows) / F.lit(BLOCK)).cast("int")
+
+    counts = rows.groupBy("label", "at").agg(blocks_of(F.col("settled")).alias("done"), blocks_of(~F.col("settled")).alias("open"))
+    by_family = counts.groupBy("label").agg(F.map_from_entries(F.collect_list(F.struct("at", F.struct("done", "open")))).alias("parts"))
+    rows, hashed = rows.join(by_family, "label"), F.xxhash64("node")
+    parts = F.element_at("parts", F.col("at"))
+    rows = rows.withColumn("own", F.when(F.col("settled"), F.pmod(hashed, parts["done"]))
+                           .otherwise(parts["done"] + F.pmod(hashed, parts["open"])).cast("int"))
+
+    def of(at: Column) -> Column:
+        """The blocks of a class that a member has to meet."""
+        parts = F.element_at("parts", at)
+        start, end = F.when(F.col("settled"), parts["done"]).otherwise(0), parts["done"] + parts["open"]
+        return F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array().cast("array<int>"))
 
     at, own = F.col("at"), F.col("own")
-    same = F.transform(of(at), lambda q: pair(at, F.least(own, q), at, F.greatest(own, q), own > q))
-    above = F.transform(of(at + 1), lambda q: pair(at, own, at + 1, q, F.lit(0)))
-    below = F.transform(of(at - 1), lambda q: pair(at - 1, q, at, own, F.lit(1)))
+    same = F.transform(of(at), lambda q: _pair(at, F.least(own, q), at, F.greatest(own, q), own > q))
+    above = F.transform(of(at + 1), lambda q: _pair(at, own, at + 1, q, F.lit(0)))
+    below = F.transform(of(at - 1), lambda q: _pair(at - 1, q, at, own, F.lit(1)))
     return rows.select("node", F.explode(F.concat(same, above, below)).alias("in")).select("node", "in.pair", "in.side")
 
 

@@ -209,6 +209,17 @@ def test_near_duplicate_groups(docs, texts, monkeypatch):
     assert len(set(label.values())) < len(sets) - 10
 
 
+def test_settled_blocks_never_meet(spark):
+    """Of a family of 1,000 copies and 10 others, only pairs with a block of the others are left to compare."""
+    members = spark.range(1010).selectExpr("id AS node", "0L AS label", "1010L AS members", "100L AS n_shingles", "20 AS at")
+    pairs = near_duplicates._blocks(members, spark.range(1000).selectExpr("id AS node")).collect()
+    met = {}
+    for r in pairs:
+        met.setdefault(r.pair, set()).add(r.node)
+    assert all(nodes & set(range(1000, 1010)) for nodes in met.values())
+    assert set().union(*met.values()) == set(range(1010)) and len(pairs) == 1000 + 10 * 5
+
+
 def test_filter_forgets():
     keys = np.random.default_rng(2).integers(-2**63, 2**63 - 1, 30_000)
     found = line_index.CuckooFilter.of(keys[:20_000])
