@@ -177,10 +177,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     families = connected_components(spark, classes.select("node").distinct(), shared, job_dir(spark, "families"))
     sizes = families.groupBy("label").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(_sized(families.join(sizes, "label").join(classes.select("node", "n_shingles"), "node"), percent), "family-members")
-    near = saved(_confirmed(docs, _pivot_blocks(members), percent, words), "pivot-links")
+    # The texts to compare cross the network once; both rounds of comparing read them from here.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = saved(texts.join(members.select("node"), "node", "left_semi"), "family-texts")
+    near = saved(_confirmed(texts, _pivot_blocks(members), percent, words), "pivot-links")
     large = members.where(F.col("members") > BLOCK)
     settled = _largest(large, _linked(large.select("node"), near, "pivot-groups"))
-    rest = saved(_confirmed(docs, _blocks(members, settled), percent, words), "near-duplicate-links")
+    rest = saved(_confirmed(texts, _blocks(members, settled), percent, words), "near-duplicate-links")
     found = _linked(classes.select("node").distinct(), near.unionByName(rest), "near-duplicates")
     labelled = classes.select("digest", F.col("n_shingles").alias("n"), "node").join(found, "node")
     return (signed.join(labelled, (F.col("n_shingles") == F.col("n")) & signed["digest"].eqNullSafe(labelled["digest"]), "left")
@@ -264,7 +267,7 @@ def _blocks(members: DataFrame, settled: DataFrame) -> DataFrame:
     return rows.select("node", F.explode(F.concat(same, above, below)).alias("in")).select("node", "in.pair", "in.side")
 
 
-def _confirmed(docs: DataFrame, blocks: DataFrame, percent: int, words: int) -> DataFrame:
+def _confirmed(texts: DataFrame, blocks: DataFrame, percent: int, words: int) -> DataFrame:
     """``a, b``: links between the documents of each pair of blocks, checked on whole sets."""
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
@@ -275,6 +278,5 @@ def _confirmed(docs: DataFrame, blocks: DataFrame, percent: int, words: int) ->
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
     own = (F.col("pair.at") == F.col("pair.next")) & (F.col("pair.low") == F.col("pair.high"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     return (blocks.join(texts, "node").withColumn("own", own)
             .groupBy("pair").applyInPandas(confirm, "a long, b long"))
