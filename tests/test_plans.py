@@ -21,6 +21,11 @@ WORKBOOK_JOBS = {"workbook_export", "workbook_ingest"}
 # left after a top-k limit, or one row per extract file or month.
 BOUNDED_WINDOW_JOBS = {"top_holders", "top_payers", "sorted_report_export", "file_load_audit", "billing_gap_by_month"}
 
+# Jobs that join nothing but whole registers and tables that grow with them.
+REGISTER_JOBS = (
+    "top_payers",
+)
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -67,6 +72,13 @@ def test_job_plan(spark, sf0001, written_plans, name):
             assert _global_windows(plan) == 0, "window without a partition"
 
 
+@pytest.mark.parametrize("name", REGISTER_JOBS)
+def test_registers_are_dealt_out_by_key(spark, sf0001, written_plans, name):
+    out = getattr(jobs, name)(spark, sf0001)
+    for plan in [*written_plans, _plan(out)]:
+        assert "BroadcastExchange" not in plan, "a table that grows with the registers is sent whole to every task"
+
+
 def test_pairing_reads_each_table_a_few_times_only(spark, sf0001):
     """Numbering reads a table for its rows, its large groups (twice) and their sizes; pairing needs the left side twice."""
     plan = _plan(jobs.positional_pairing(spark, sf0001))
