@@ -24,6 +24,7 @@ BOUNDED_WINDOW_JOBS = {"top_holders", "top_payers", "sorted_report_export", "fil
 # Jobs that join nothing but whole registers and tables that grow with them.
 REGISTER_JOBS = (
     "top_payers",
+    "billed_unknown_units",
 )
 
 
