@@ -25,6 +25,7 @@ BOUNDED_WINDOW_JOBS = {"top_holders", "top_payers", "sorted_report_export", "fil
 REGISTER_JOBS = (
     "top_payers",
     "billed_unknown_units",
+    "recoverable_roll_matches",
 )
 
 
