@@ -26,6 +26,7 @@ REGISTER_JOBS = (
     "top_payers",
     "billed_unknown_units",
     "recoverable_roll_matches",
+    "repaired_roll",
 )
 
 
