@@ -27,6 +27,7 @@ REGISTER_JOBS = (
     "billed_unknown_units",
     "recoverable_roll_matches",
     "repaired_roll",
+    "address_based_roll_match",
 )
 
 
