@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regmatch.operators.joins import distinct_keys
+from regmatch.operators.joins import dealt, distinct_keys
 from regmatch.plans.addresses import address_based_roll_match
 from regmatch.plans.billing import BILLED, billed_properties, recoverable_roll_matches
 from regmatch.plans.extracts import PROPERTY_REF
@@ -38,8 +38,8 @@ def unbilled_after_recovery(props_raw: DataFrame, roll_raw: DataFrame) -> DataFr
     by_address = distinct_keys(
         address_based_roll_match(roll_raw, props_raw).where(F.col("status") == "matched"),
         "matched_ref", "__address_ref")
-    flagged = (units.join(by_case, F.col(PROPERTY_REF) == F.col("__case_ref"), "left")
-               .join(by_address, F.col(PROPERTY_REF) == F.col("__address_ref"), "left"))
+    flagged = (units.join(dealt(by_case), F.col(PROPERTY_REF) == F.col("__case_ref"), "left")
+               .join(dealt(by_address), F.col(PROPERTY_REF) == F.col("__address_ref"), "left"))
     recovered = (F.when(F.col("__case_ref").isNotNull(), F.lit(CASE_OR_SPACES))
                  .when(F.col("__address_ref").isNotNull(), F.lit(ADDRESS)))
     return flagged.select("src_file", "src_row", "id_parcela", "id_numcargo", PROPERTY_REF, "dom_codmun",

@@ -28,6 +28,7 @@ REGISTER_JOBS = (
     "recoverable_roll_matches",
     "repaired_roll",
     "address_based_roll_match",
+    "unbilled_after_recovery",
 )
 
 
