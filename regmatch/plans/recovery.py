@@ -58,7 +58,7 @@ def billing_recovery_by_municipality(props_raw: DataFrame, roll_raw: DataFrame)
         F.count_if(F.col("recovered_by") == CASE_OR_SPACES).alias("n_recovered_case"),
         F.count_if(F.col("recovered_by") == ADDRESS).alias("n_recovered_address"),
         F.count_if(F.col("recovered_by").isNull()).alias("n_still_unbilled"))
-    out = all_units.join(gap, all_units["dom_codmun"].eqNullSafe(gap["dom_codmun"]), "left")
+    out = all_units.join(dealt(gap), all_units["dom_codmun"].eqNullSafe(gap["dom_codmun"]), "left")
     zero = F.lit(0).cast("long")
     return out.select(all_units["dom_codmun"], "n_units",
                       *[F.coalesce(F.col(c), zero).alias(c) for c in

@@ -29,6 +29,7 @@ REGISTER_JOBS = (
     "repaired_roll",
     "address_based_roll_match",
     "unbilled_after_recovery",
+    "billing_recovery_by_municipality",
 )
 
 
