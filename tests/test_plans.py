@@ -30,6 +30,7 @@ REGISTER_JOBS = (
     "address_based_roll_match",
     "unbilled_after_recovery",
     "billing_recovery_by_municipality",
+    "unbilled_owner_notices",
 )
 
 
