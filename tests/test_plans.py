@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from regmatch import jobs
+from regmatch.plans import reconcile
 
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_")
@@ -92,3 +93,9 @@ def test_pairing_reads_each_table_a_few_times_only(spark, sf0001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert sum("/bien_inmueble.parquet" in line for line in scans) <= 8
     assert sum("/titular_bien_inmueble.parquet" in line for line in scans) <= 4
+
+
+def test_unbilled_pairs_are_not_moved_again(spark, sf0001):
+    """The pairs are the widest rows of all: once the pairing has dealt them out, whether they are billed is known."""
+    plan = _plan(reconcile.reconcile(*jobs._raw(spark, sf0001)).report)
+    assert "FullOuter" in plan and "Exchange" not in plan.split("FullOuter")[0]
