@@ -13,6 +13,7 @@ from regmatch.operators import (
     semi_join,
     sort_rows,
 )
+from regmatch.operators import joins
 from regmatch.operators.columns import MissingColumnsError
 
 
@@ -115,3 +116,15 @@ def test_spread_for_fanout_keeps_rows_and_uses_every_partition(spark):
     assert spread.rdd.getNumPartitions() == n
     assert sorted(r.s for r in spread.collect()) == sorted(r.s for r in df.collect())
 
+
+
+def test_joins_move_only_columns_that_are_read(spark, tmp_path):
+    spark.range(20).selectExpr("id AS src_row", "if(id % 3 = 0, null, string(id)) AS k", "repeat('x', 50) AS wide").write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    keys = rows.select("k").limit(5)
+    left = rows.select("k", F.col("src_row").alias("n"), F.col("src_row").alias("src_row_a"), F.col("wide").alias("a"))
+    right = rows.select("k", F.col("src_row").alias("n"), F.col("src_row").alias("src_row_b"), F.col("wide").alias("b"))
+    for df in (joins.anti_join(rows, keys, "k"), joins.look_up(rows, keys.selectExpr("k AS key", "1 AS one"), "k", "key"),
+               joins.positional_join(left, right, ["k", "n"])):
+        plan = df.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+        assert "wide#" not in plan
