@@ -102,13 +102,14 @@ def likeness(pairs: DataFrame, cells: int = CELLS) -> DataFrame:
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
-    """``key, next_key, n_chars``: the document after each one in descending order of id, the first after the last.
+    """``key, next_key, doc_id, n_chars, copies``: the document after each one in descending order of id, the first after the last.
 
     ``docs`` has ``key``, ``doc_id`` and ``text``.  Ids without a value come
-    last, rows that share an id in order of their key.
+    last, rows that share an id in order of their key.  Rows that share a key
+    are one document with ``copies``.
     """
     down = [F.col("doc_id").desc_nulls_last(), F.col("key")]
-    rows = docs.select("doc_id", "key", F.char_length("text").alias("n_chars")).distinct()
+    rows = docs.groupBy("doc_id", "key", F.char_length("text").alias("n_chars")).agg(F.count("*").alias("copies"))
     rows = saved(rows.repartitionByRange(*down).withColumn("part", F.spark_partition_id()), "document-order")
     heads = rows.groupBy("part").agg(F.min_by("key", F.struct((-F.col("doc_id")).isNull(), -F.col("doc_id"), "key")).alias("head"))
     parts = Window.orderBy("part")  # one row per partition
@@ -116,7 +117,22 @@ def neighbours(docs: DataFrame) -> DataFrame:
         F.lead("head").over(parts), F.first("head").over(parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("head"))
     after = F.lead("key").over(Window.partitionBy("part").orderBy(*down))
     return (rows.withColumn("after", after).join(F.broadcast(heads), "part")
-            .select("key", F.coalesce("after", "head").alias("next_key"), "n_chars"))
+            .select("key", F.coalesce("after", "head").alias("next_key"), "doc_id", "n_chars", "copies"))
+
+
+def edited_digests(docs: DataFrame) -> DataFrame:
+    """Digests of every text (``own``), its edited copy (``edit``) and the next text (``next``), one row per different document.
+
+    ``docs`` has ``key``, ``doc_id`` and ``text``.  Texts cross the network
+    once: both joins read them with the same columns, dealt by key.
+    """
+    texts = docs.select("key", "text").dropDuplicates(["key"])
+    heads = neighbours(docs).join(texts.withColumnRenamed("key", "next_key"), "next_key").select(
+        "key", "doc_id", "n_chars", "copies", F.left("text", F.floor(F.col("n_chars") / 3).cast("int")).alias("head"), digests(F.col("text")).alias("next"))
+    edited = F.concat(F.left("text", (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int")), "head")
+    return texts.join(heads, "key").withColumn("edited", edited).select(
+        "key", "doc_id", "copies", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"),
+        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("edit"), "next")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -130,20 +146,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    order = neighbours(docs)
-    heads = order.join(docs.select(F.col("key").alias("next_key"), "text").dropDuplicates(["next_key"]), "next_key").select(
-        "key", "n_chars", F.left("text", F.floor(F.col("n_chars") / 3).cast("int")).alias("head"), digests(F.col("text")).alias("next"))
-    edited = F.concat(F.left("text", (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int")), "head")
-    rows = saved(docs.join(heads, "key").withColumn("edited", edited).select(
-        "key", "doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("edit"), "next"), "document-digests")
-    texts = rows.dropDuplicates(["key"])
-    pairs = texts.select(F.explode(F.array(
+    rows = saved(edited_digests(docs), "document-digests")
+    pairs = rows.select(F.explode(F.array(
         F.struct(F.struct("key", F.lit(0).alias("kind")).alias("pair"), F.col("own").alias("a"), F.col("edit").alias("b")),
         F.struct(F.struct("key", F.lit(1).alias("kind")).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p")).select("p.*")
     near = likeness(pairs).groupBy("pair.key").agg(
         F.max(F.when(F.col("pair.kind") == 0, F.col("likeness"))).alias("near_edited"),
         F.max(F.when(F.col("pair.kind") == 1, F.col("likeness"))).alias("near_next"))
-    return rows.join(near, "key").select(
+    return rows.join(near, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edit")).alias("edited_fingerprint"), "near_edited", "near_next")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from regmatch.llm import (languages, line_index, mixing, near_duplicates, packing, repeated_passages, search, sketches,
@@ -110,6 +111,16 @@ def test_sketches_tell_the_difference(docs, texts):
     assert all(len(found) == 1 for found in prints.values())
 
 
+def test_sketches_move_texts_once(spark, docs):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as for tables of any size
+    rows = sketches.edited_digests(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text")))
+    rows.collect()
+    spark.conf.set(broadcast, before)
+    assert "ReusedExchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_and_mixtures(spark):
     # made-up languages of different syllables
     speak = lambda syllables, seed: " ".join("".join(np.random.default_rng([seed, i]).choice(syllables, 3)) for i in range(40))
