@@ -72,6 +72,15 @@ def test_owner_rows_find_their_unit(spark):
     assert got == {i: tuple(case[3:]) for i, case in enumerate(cases)}
 
 
+def reads(df):
+    """How many times a query reads a table."""
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+
+def test_both_registers_are_read_once_to_repair_rights(spark):
+    assert reads(repair.repaired_owners(extract(spark, OWNER_TEXT, [unit("1")]), extract(spark, PROPERTY_TEXT, [unit("1")]))) == 2
+
+
 def test_proposals_match_their_sql(spark, sf0001, repaired):
     got = jobs.roll_update_proposals(spark, sf0001)
     assert_same_rows(got, repaired[1], updates.ROLL_UPDATE_PROPOSALS_SQL)
