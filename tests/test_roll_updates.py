@@ -81,6 +81,11 @@ def test_both_registers_are_read_once_to_repair_rights(spark):
     assert reads(repair.repaired_owners(extract(spark, OWNER_TEXT, [unit("1")]), extract(spark, PROPERTY_TEXT, [unit("1")]))) == 2
 
 
+def test_registers_and_roll_are_read_once_to_compare_them(spark):
+    entries = extract(spark, ROLL_TEXT, [{"Ref_Catastral_Fin": "X"}]).withColumn("repaired_ref", F.lit(None).cast("string"))
+    assert reads(updates.reference_status(entries, extract(spark, PROPERTY_TEXT, [unit("1")]), extract(spark, OWNER_TEXT, [unit("1")]))) == 3
+
+
 def test_proposals_match_their_sql(spark, sf0001, repaired):
     got = jobs.roll_update_proposals(spark, sf0001)
     assert_same_rows(got, repaired[1], updates.ROLL_UPDATE_PROPOSALS_SQL)
