@@ -111,11 +111,12 @@ def test_sketches_tell_the_difference(docs, texts):
     assert all(len(found) == 1 for found in prints.values())
 
 
-def test_sketches_move_texts_once(spark, docs):
+def test_sketches_move_texts_once(spark, docs, tmp_path):
     broadcast = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(broadcast)
     spark.conf.set(broadcast, "-1")  # as for tables of any size
-    rows = sketches.edited_digests(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text")))
+    docs.write.parquet(str(tmp_path / "docs"))
+    rows = sketches.edited_digests(spark.read.parquet(str(tmp_path / "docs")).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text")))
     rows.collect()
     spark.conf.set(broadcast, before)
     assert "ReusedExchange" in rows._jdf.queryExecution().executedPlan().toString()
