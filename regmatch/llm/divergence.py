@@ -32,6 +32,8 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 SHARES = 1_000_000_000
 #: Different terms that a task counts before it passes the counts on.
 HELD = 500_000
+#: Terms that a task gathers before it looks for those to keep, and how many it compares with the others at a time.
+GATHERED, STRIP = 100_000, 64
 _LOWER = LOWER.tobytes()
 
 
@@ -46,7 +48,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 n, n_docs = held.setdefault((lang, source), (Counter(), Counter()))
                 terms = TERM.findall(text.translate(_LOWER))
                 n.update(terms)
-                n_docs.update(set(terms))
+                n_docs.update(iter(dict.fromkeys(terms)))  # in order, so that both counters list their terms alike
             if sum(len(n) for n, _ in held.values()) > HELD:
                 yield from _rows(held)
                 held = {}
@@ -58,8 +60,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def _rows(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pd.DataFrame]:
     for (lang, source), (n, n_docs) in held.items():
-        yield pd.DataFrame({"lang": lang, "source": source, "term": ["", *[term.decode() for term in n]],
-                            "n": [0, *n.values()], "n_docs": [0, *[n_docs[term] for term in n]]})
+        yield pd.DataFrame({"lang": lang, "source": source, "term": b"\n".join([b"", *n]).decode().split("\n"),
+                            "n": [0, *n.values()], "n_docs": [0, *n_docs.values()]})
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -79,23 +81,34 @@ def undominated(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     rows = rows[rows.groupby(["n", "lang_n"]).cumcount() < k]
     lang_n, place = rows["lang_n"].to_numpy(), np.argsort(np.argsort(rows["term"].to_numpy(object)))
     kept = np.zeros(0, np.int64)
-    for i in range(len(rows)):  # all that dominate a row come before it, k of them among the kept ones if there are k
-        if np.count_nonzero((lang_n[kept] <= lang_n[i]) & (place[kept] < place[i])) < k:
-            kept = np.append(kept, i)
+    for at in range(0, len(rows), STRIP):  # all that dominate a row come before it, k of them among the kept ones if there are k
+        strip = np.arange(at, min(at + STRIP, len(rows)))
+        others, row = np.concatenate([kept, strip]), strip[:, None]
+        above = (lang_n[others] <= lang_n[row]) & (place[others] < place[row]) & (others < row)
+        kept = np.concatenate([kept, strip[above.sum(1) < k]])
     return rows.iloc[kept]
 
 
-def skyband(rows: DataFrame, k: int) -> DataFrame:
-    """Per task and source, the terms that fewer than ``k`` others there dominate."""
+def undominated_of_sources(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """``undominated`` rows of each source; many batches are gathered before the kept rows are gone through again."""
+    held, size, kept = [], 0, 0
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[tuple[str, str], pd.DataFrame] = {}
-        for batch in batches:
-            for source, found in batch.groupby(["lang", "source"]):
-                held[source] = undominated(pd.concat([held[source], found]) if source in held else found, k)
-        yield from held.values()
+    def best() -> list[pd.DataFrame]:
+        return [undominated(found, k) for _, found in pd.concat(held).groupby(["lang", "source"])]
+
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size > 2 * kept + GATHERED:
+            held = best()
+            size = kept = sum(map(len, held))
+    if held:
+        yield from best()
 
-    return rows.mapInPandas(keep, rows.schema)
+
+def skyband(rows: DataFrame, k: int) -> DataFrame:
+    """Per task and source, the terms that fewer than ``k`` others there dominate."""
+    return rows.mapInPandas(lambda batches: undominated_of_sources(batches, k), rows.schema)
 
 
 def source_divergence(docs: DataFrame, least_docs: int = 10, k: int = 10) -> DataFrame:

@@ -39,6 +39,17 @@ def test_what_is_dropped_is_never_among_the_first():
         assert kept == {row.term for row in found.itertuples() if dominated(row) < k}
 
 
+def test_kept_terms_are_not_gone_through_for_every_batch(monkeypatch):
+    rng, calls, undominated = random.Random(2), [], divergence.undominated
+    batches = [pd.DataFrame([("en", rng.choice(["a", "b"]), f"t{i}-{j}", rng.randint(1, 99), rng.randint(1, 99)) for i in range(20)],
+                            columns=["lang", "source", "term", "n", "lang_n"]) for j in range(50)]
+    monkeypatch.setattr(divergence, "undominated", lambda rows, k: calls.append(len(rows)) or undominated(rows, k))
+    monkeypatch.setattr(divergence, "GATHERED", 300)
+    got = pd.concat(divergence.undominated_of_sources(iter(batches), 3))
+    assert 2 < len(calls) <= 10
+    assert set(got["term"]) == {term for _, found in pd.concat(batches).groupby("source") for term in undominated(found, 3)["term"]}
+
+
 def test_shares_stay_exact_for_large_counts(spark):
     n, total, terms = 123_456_789_012_345, 987_654_321_098_765, 54_321
     got = spark.range(1).select(divergence.share(F.lit(n), F.lit(total), F.lit(terms))).first()[0]
