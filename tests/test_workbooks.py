@@ -33,6 +33,18 @@ def workbook(sheet: str, strings: str = "", styles: str = "") -> bytes:
     return out.getvalue()
 
 
+def test_repeated_values_are_encoded_once(monkeypatch):
+    encoded, escape = [], xlsx.escape
+    monkeypatch.setattr(xlsx, "escape", lambda text: encoded.append(text) or escape(text))
+    rows = [["made-up <RÚA> & Nova", None, f"{i}", "_x0041_ \n"] for i in range(600)]
+    out = io.BytesIO()
+    assert xlsx.write_workbook(out, ["a", "b", "c", "d"], iter(rows)) == 600
+    assert len(encoded) <= 2
+    header, found = xlsx.read_rows(out.getvalue())
+    assert header == ["a", "b", "c", "d"]
+    assert list(found) == list(enumerate(rows, start=2))
+
+
 def test_cells_read_as_text():
     strings = ('<si><t>name</t></si><si><r><t>RÚA </t></r><r><rPr><b/></rPr><t xml:space="preserve"> Nova</t></r>'
                '<rPh sb="0" eb="1"><t>reading aid</t></rPh></si>')
