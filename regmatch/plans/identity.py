@@ -32,6 +32,7 @@ from regmatch.sources.workspace import job_dir
 
 HOLDER, PAYER = "holder", "payer"
 RECORD = "record_id"
+_NUMBER = "__number"
 
 # Suffix added to a holder's name when the right is shared with unnamed heirs
 # ("and other heirs of ..."); it is not part of the person's name.
@@ -79,7 +80,7 @@ def identity_links(records: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("tax_id_valid"), F.col("tax_id"))).alias("__ids"))
     names = records.join(ids_per_name.where(F.col("__ids") <= 1), "name").select(
         RECORD, F.concat(F.lit("N:"), "name").alias("link"))
-    return by_id.unionByName(names).distinct()
+    return by_id.unionByName(names)
 
 
 def holder_identity_resolution(spark: SparkSession, owners_raw: DataFrame, roll_raw: DataFrame,
@@ -88,18 +89,20 @@ def holder_identity_resolution(spark: SparkSession, owners_raw: DataFrame, roll_
 
     Also reports per entity how many identities, distinct tax ids and
     registers it spans, so holder-payer links are the entities with both.
+    Identities are linked by number, since every round of linking moves them
+    several times and their record ids are long.
     """
     work = work or job_dir(spark, "holder_identity_resolution")
-    records = identity_records(owners_raw, roll_raw)
+    records = identity_records(owners_raw, roll_raw).withColumn(_NUMBER, F.monotonically_increasing_id())
     records.write.parquet(f"{work}/records")
     records = spark.read.parquet(f"{work}/records")
-    labels = connected_components(spark, records.select(RECORD), identity_links(records), f"{work}/components",
-                                  node=RECORD)
-    out = records.join(labels, RECORD).withColumnRenamed("label", "entity_id")
-    stats = out.groupBy("entity_id").agg(
+    links = identity_links(records.withColumn(RECORD, F.col(_NUMBER))).withColumnRenamed(RECORD, _NUMBER)
+    labels = connected_components(spark, records.select(_NUMBER), links, f"{work}/components", node=_NUMBER)
+    stats = records.select(_NUMBER, RECORD, "source", "tax_id").join(labels, _NUMBER).groupBy("label").agg(
+        F.min(RECORD).alias("entity_id"),
         F.count(F.lit(1)).alias("entity_records"),
         F.count_distinct("tax_id").alias("entity_tax_ids"),
-        F.count_distinct("source").alias("entity_sources"))
-    return out.join(stats, "entity_id").select(
+        F.size(F.collect_set("source")).cast("long").alias("entity_sources"))
+    return records.join(labels.join(stats, "label"), _NUMBER).select(
         RECORD, "source", "tax_id", "tax_id_valid", "name", "spelling", "n_rows", "entity_id",
         "entity_records", "entity_tax_ids", "entity_sources")

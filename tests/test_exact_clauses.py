@@ -58,6 +58,12 @@ def test_long_chains_are_one_component(spark, tmp_path):
     assert found.where("label != 0").count() == 0 and found.count() == 301
 
 
+def test_links_may_repeat_and_lead_nowhere(spark, tmp_path):
+    links = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "c"), (3, "c")], "node long, link string")
+    found = connected_components(spark, links.select("node").distinct(), links, str(tmp_path / "rounds"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 2), (3, 2)}
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_streams_read_tables_stored_as_folders(spark, tmp_path, files):
     row = dict.fromkeys(PROPERTY_TEXT, "x")

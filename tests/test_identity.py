@@ -67,3 +67,10 @@ def test_entities_match_union_find(spark, sf0001, tmp_path):
             if a != b:
                 parent[max(a, b)] = min(a, b)
     assert got == {x: find(x) for x in parent}
+
+
+def test_rounds_of_linking_move_numbers_only(spark, sf0001, tmp_path):
+    owners = spark.read.parquet(os.path.join(sf0001, "titular_bien_inmueble.parquet"))
+    roll = spark.read.parquet(os.path.join(sf0001, "padron_lixo.parquet"))
+    identity.holder_identity_resolution(spark, owners, roll, work=str(tmp_path / "ids"))
+    assert {kind for _, kind in spark.read.parquet(str(tmp_path / "ids/components/round-0")).dtypes} == {"bigint"}
