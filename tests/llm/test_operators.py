@@ -221,6 +221,18 @@ def test_near_duplicate_groups(docs, texts, monkeypatch):
     assert len(set(label.values())) < len(sets) - 10
 
 
+def test_bands_are_linked_without_a_shuffle_ahead(docs, monkeypatch):
+    plans, components = [], near_duplicates.connected_components
+
+    def linked(spark, nodes, links, work, **names):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(spark, nodes, links, work, **names)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", linked)
+    near_duplicates.near_duplicate_groups(docs)
+    assert "Exchange" not in plans[0]
+
+
 def test_settled_blocks_never_meet(spark):
     """Of a family of 1,000 copies and 10 others, only pairs with a block of the others are left to compare."""
     members = spark.range(1010).selectExpr("id AS node", "0L AS label", "1010L AS members", "100L AS n_shingles", "20 AS at")
